@@ -71,3 +71,288 @@ def area_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crimes and collisions per borough and month, zero-filled."""
     lk = lake(spark, tables_dir)
     return SC.area_month_counts(lk.tagged("crime"), lk.tagged("accidents"), lk.areas(BOROUGHS))
+
+
+# scores ---------------------------------------------------------------------
+
+def _counts(spark, tables_dir):
+    lk = lake(spark, tables_dir)
+    return SC.area_month_counts(lk.tagged("crime"), lk.tagged("accidents"), lk.areas(BOROUGHS))
+
+
+def score_areas_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run one scoring job: score, record the run, upsert and export; return its rows."""
+    from geoevents.plans.scoring import run_scoring
+    return run_scoring(lake(spark, tables_dir)).rows
+
+
+def _scores(spark, tables_dir) -> DataFrame:
+    from geoevents.plans.scoring import served_scores
+    return served_scores(lake(spark, tables_dir))
+
+
+def latest_score_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SC.latest_per_area(_scores(spark, tables_dir))
+
+
+def area_score_history(spark: SparkSession, tables_dir: str, area_id: str = "1",
+                       first: str = "2019-01", last: str = "2020-12") -> DataFrame:
+    return SC.history(_scores(spark, tables_dir), area_id, first, last)
+
+
+def upsert_area_scores(spark: SparkSession, tables_dir: str,
+                       cutoff: str = "2024-01-01", from_period: str = "2023-01") -> DataFrame:
+    from geoevents.plans.scoring import upsert_scores_job
+    return upsert_scores_job(lake(spark, tables_dir), cutoff, from_period)
+
+
+def score_run_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.plans.scoring import run_table
+    return run_table(lake(spark, tables_dir))
+
+
+def export_served_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.plans.scoring import export_json, read_export
+    lk = lake(spark, tables_dir)
+    path = export_json(lk, _scores(spark, tables_dir))
+    return read_export(spark, path)
+
+
+def area_score_colour_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SC.colour_changes(_scores(spark, tables_dir))
+
+
+def rescore_period_backfill(spark: SparkSession, tables_dir: str, first: str = "2020-01",
+                            last: str = "2020-12", before: str = "2022-01-01") -> DataFrame:
+    from geoevents.plans.scoring import backfill_job
+    return backfill_job(lake(spark, tables_dir), first, last, before)
+
+
+def area_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SC.year_over_year(_counts(spark, tables_dir))
+
+
+def area_rolling_12_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SC.rolling_12_month(_counts(spark, tables_dir))
+
+
+def area_monthly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SC.monthly_rank(_counts(spark, tables_dir))
+
+
+# area tables ----------------------------------------------------------------
+
+def area_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.area_catalog(lake(spark, tables_dir).all_areas())
+
+
+def area_geometry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.geometry_profile(lake(spark, tables_dir).raw("boundary_files"))
+
+
+def point_area_all_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lk = lake(spark, tables_dir)
+    pts = lk.curated("crime").select("event_date", "pdq", "lat", "lon", "categorie")
+    return S.all_matches(pts, lk.index(BOROUGHS)).select(
+        "event_date", "pdq", "lat", "lon", "categorie", "ordinal", "borough_code",
+        "borough_name", "match_rank")
+
+
+def neighbourhood_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import analytics as A
+    lk = lake(spark, tables_dir)
+    pts = lk.curated("crime").select("event_date", "lat", "lon")
+    return A.neighbourhood_month_counts(S.all_matches(pts, lk.index(NEIGHBOURHOODS)))
+
+
+def boundary_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import analytics as A
+    lk = lake(spark, tables_dir)
+    old, new = lk.index(BOROUGHS), lk.index(BOROUGHS_NEXT)
+    return (A.code_changes(lk.curated("crime"), old, new, "crime")
+            .unionByName(A.code_changes(lk.curated("accidents"), old, new, "accidents")))
+
+
+def area_event_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import analytics as A
+    lk = lake(spark, tables_dir)
+    return A.area_density(lk.areas(BOROUGHS), lk.tagged("crime"))
+
+
+# reports over tagged tables ---------------------------------------------------
+
+def grid_cell_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import analytics as A
+    lk = lake(spark, tables_dir)
+    return A.grid_cell_month_counts(lk.tagged("crime"), lk.tagged("accidents"))
+
+
+def top_hotspot_cells_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import analytics as A
+    return A.top_cells_per_area(lake(spark, tables_dir).tagged("crime"))
+
+
+def area_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import analytics as A
+    return A.area_category_mix(lake(spark, tables_dir).tagged("crime"))
+
+
+def accident_severity_by_area_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import analytics as A
+    return A.severity_by_area_year(lake(spark, tables_dir).tagged("accidents"))
+
+
+def district_shift_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import analytics as A
+    return A.district_shift_profile(lake(spark, tables_dir).curated("crime"))
+
+
+def district_area_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import analytics as A
+    return A.district_area_crosswalk(lake(spark, tables_dir).tagged("crime"))
+
+
+def unassigned_events_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import analytics as A
+    lk = lake(spark, tables_dir)
+    return A.unassigned_by_cell(lk.tagged("crime"), lk.tagged("accidents"))
+
+
+def grid_pyramid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import analytics as A
+    return A.grid_pyramid(lake(spark, tables_dir).tagged("crime"))
+
+
+def severe_collision_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import analytics as A
+    return A.severe_cells(lake(spark, tables_dir).tagged("accidents"))
+
+
+def conform_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import analytics as A
+    lk = lake(spark, tables_dir)
+    return A.conform_events(lk.tagged("crime"), lk.tagged("accidents"))
+
+
+# landed-record views ----------------------------------------------------------
+
+def current_crime_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import records as R
+    return R.current_records(lake(spark, tables_dir).raw("crime_reports"), "_id")
+
+
+def current_accident_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import records as R
+    return R.current_records(lake(spark, tables_dir).raw("accident_reports"), "NO_SEQ_COLL")
+
+
+def snapshot_delta_crime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import records as R
+    return R.snapshot_delta(lake(spark, tables_dir).raw("crime_reports"), "_id", R.CRIME_CONTENT)
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import records as R
+    lk = lake(spark, tables_dir)
+    return (R.late_arrival_profile(R.first_landings(lk.raw("crime_reports"), "_id", "DATE"), "crime")
+            .unionByName(R.late_arrival_profile(
+                R.first_landings(lk.raw("accident_reports"), "NO_SEQ_COLL", "DT_ACCDN"),
+                "accidents")))
+
+
+def coordinate_quality_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import records as R
+    lk = lake(spark, tables_dir)
+    return (R.coordinate_quality(lk.raw("crime_reports"), "LATITUDE", "LONGITUDE", "crime")
+            .unionByName(R.coordinate_quality(lk.raw("accident_reports"), "LOC_LAT", "LOC_LONG",
+                                              "accidents")))
+
+
+def jurisdiction_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import records as R
+    return R.jurisdiction_labels(lake(spark, tables_dir).raw("accident_reports"))
+
+
+def victim_count_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import records as R
+    return R.victim_consistency(lake(spark, tables_dir).raw("accident_reports"))
+
+
+def dedup_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import records as R
+    parsed = C.parse_rows(lake(spark, tables_dir).raw("crime_reports"), C.CRIME)
+    return R.dedup_collisions(C.kept_rows(parsed, C.CRIME), list(C.CRIME.key), "quart")
+
+
+def quarantine_rejected_crime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.plans.quarantine import quarantine_job
+    return quarantine_job(lake(spark, tables_dir), "crime")
+
+
+def quarantine_rejected_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.plans.quarantine import quarantine_job
+    return quarantine_job(lake(spark, tables_dir), "accidents")
+
+
+def street_collision_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import analytics as A
+    return A.street_ranking(current_accident_records(spark, tables_dir))
+
+
+def hour_weekday_collision_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import analytics as A
+    return A.hour_weekday_profile(current_accident_records(spark, tables_dir))
+
+
+# portal -----------------------------------------------------------------------
+
+def _replies(spark, tables_dir):
+    return lake(spark, tables_dir).raw("portal_replies")
+
+
+def ingest_portal_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.plans.ingest import land_pulls
+    return land_pulls(lake(spark, tables_dir))
+
+
+def resolve_fallback_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.sources import portal as P
+    lk = lake(spark, tables_dir)
+    return P.resolve_downloads(lk.raw("portal_resources"), lk.raw("portal_replies"))
+
+
+def portal_pull_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.sources import portal as P
+    return P.pull_audit(_replies(spark, tables_dir))
+
+
+def scan_reply_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.sources import portal as P
+    return P.reply_documents(_replies(spark, tables_dir))
+
+
+def portal_filtered_pull_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.sources import portal as P
+    return P.filtered_pull_check(_replies(spark, tables_dir))
+
+
+def normalize_field_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.sources import portal as P
+    return P.field_names(_replies(spark, tables_dir))
+
+
+def resume_portal_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.sources import portal as P
+    return P.resume_points(_replies(spark, tables_dir))
+
+
+# curated table maintenance ----------------------------------------------------
+
+def read_curated_month_range(spark: SparkSession, tables_dir: str, first: str = "2019-03",
+                             last: str = "2020-06") -> DataFrame:
+    return lake(spark, tables_dir).curated("crime", first, last)
+
+
+def curated_partition_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.plans.compaction import compact_curated
+    return compact_curated(lake(spark, tables_dir), "crime")

@@ -74,8 +74,9 @@ class Lake:
         path = self.curated_path(dataset)
         if not committed(self.spark, path):
             self.build_curated(dataset)
-        return read_monthly(self.spark, path, C.curated_schema(SPECS[dataset]),
-                            first_month, last_month)
+        schema = C.curated_schema(SPECS[dataset])
+        return read_monthly(self.spark, path, schema, first_month, last_month).select(
+            *schema.fieldNames())
 
     # areas
     def areas_path(self) -> str:
@@ -124,7 +125,8 @@ class Lake:
         path = self.tagged_path(dataset)
         if not committed(self.spark, path):
             self.build_tagged(dataset)
-        return read_monthly(self.spark, path, tagged_schema(SPECS[dataset]))
+        schema = tagged_schema(SPECS[dataset])
+        return read_monthly(self.spark, path, schema).select(*schema.fieldNames())
 
     # served zone
     def served_path(self, name: str) -> str:
