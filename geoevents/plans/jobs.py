@@ -356,3 +356,96 @@ def read_curated_month_range(spark: SparkSession, tables_dir: str, first: str =
 def curated_partition_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     from geoevents.plans.compaction import compact_curated
     return compact_curated(lake(spark, tables_dir), "crime")
+
+
+# proximity, clusters and the map layer ------------------------------------------
+
+def nearest_area_for_unassigned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import proximity as X
+    lk = lake(spark, tables_dir)
+    key = ["event_date", "pdq", "lat", "lon", "categorie"]
+    pts = S.with_containing(lk.curated("crime").select(*key), lk.index(BOROUGHS), out="__o")
+    outside = pts.where(F.size("__o") == 0).drop("__o")
+    near = X.nearest_edges(outside, lk.areas(BOROUGHS))
+    dim = lk.areas(BOROUGHS).select(F.col("ordinal").alias("nearest_ordinal"),
+                                    F.col("borough_code").alias("nearest_code"))
+    return near.join(F.broadcast(dim), "nearest_ordinal", "left").select(
+        *key, "nearest_ordinal", "nearest_code", "distance_deg")
+
+
+def near_repeat_crime_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import proximity as X
+    return X.near_repeat_pairs(lake(spark, tables_dir).curated("crime"))
+
+
+def hotspot_cell_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import proximity as X
+    cells = (lake(spark, tables_dir).tagged("crime")
+             .groupBy("bin_id", "bin_x", "bin_y").agg(F.count(F.lit(1)).alias("crimes")))
+    return X.hotspot_clusters(cells)
+
+
+def area_adjacency_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of boroughs whose boundaries cross or touch, with the touching edge count."""
+    from geoevents.operators import proximity as X
+    return X.adjacency(lake(spark, tables_dir).areas(BOROUGHS))
+
+
+def served_area_geojson_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import served as V
+    lk = lake(spark, tables_dir)
+    feats = V.geojson_features(lk.areas(BOROUGHS), SC.latest_per_area(_scores(spark, tables_dir)))
+    V.write_feature_collection(feats, lk.served_path("geojson/area_scores"))
+    return feats
+
+
+# estimates, samples and models ------------------------------------------------------
+
+def approx_distinct_records_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import estimates as E
+    lk = lake(spark, tables_dir)
+    return (E.approx_distinct_per_month(lk.raw("crime_reports"), "_id", "crime")
+            .unionByName(E.approx_distinct_per_month(lk.raw("accident_reports"), "NO_SEQ_COLL",
+                                                     "accidents")))
+
+
+def approx_landing_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import estimates as E
+    from geoevents.operators import records as R
+    lk = lake(spark, tables_dir)
+    return (E.lag_quantiles(R.first_landings(lk.raw("crime_reports"), "_id", "DATE"), "crime")
+            .unionByName(E.lag_quantiles(
+                R.first_landings(lk.raw("accident_reports"), "NO_SEQ_COLL", "DT_ACCDN"),
+                "accidents")))
+
+
+def approx_top_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import estimates as E
+    return E.top_cells(lake(spark, tables_dir).tagged("crime"))
+
+
+def stratified_event_sample(spark: SparkSession, tables_dir: str, rate: float = 0.1,
+                            seed: int = 42) -> DataFrame:
+    from geoevents.operators import estimates as E
+    t = lake(spark, tables_dir).tagged("crime").withColumn(
+        "period", F.date_format("event_date", "yyyy-MM"))
+    s = E.stratified_sample(t, ["borough_code", "period"], list(C.CRIME.key), rate, seed)
+    return s.select("categorie", "quart", "pdq", "event_date", "lat", "lon", "year", "month",
+                    "borough_code", "borough_name", "bin_id")
+
+
+def kmeans_hotspot_centres(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    from geoevents.operators import estimates as E
+    return E.kmeans_centres(lake(spark, tables_dir).curated("crime").select("lon", "lat"), k)
+
+
+def collision_severity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoevents.operators import estimates as E
+    rows = E.collision_features(current_accident_records(spark, tables_dir))
+    return E.severity_classifier(rows)
+
+
+def monthly_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next three months of crimes and collisions per borough."""
+    from geoevents.operators import estimates as E
+    return E.forecast_counts(_counts(spark, tables_dir))
