@@ -86,3 +86,42 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
 
 def utc_now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
+def write_files_by_path(df: DataFrame, path_col: str, root: str, fmt: str,
+                        options: dict | None = None, repartition: bool = True) -> list[str]:
+    """Write the rows of each ``path_col`` value as one file at ``root/<value>``.
+
+    One Spark job writes all groups (each group in one task, so one file per
+    group), then each file is renamed into place.  This is how a pull or a
+    snapshot lands under its dated raw-zone name.  Returns the written
+    relative paths.
+    """
+    import uuid as _uuid
+
+    from geoevents.sinks.fs import _fs, list_dirs
+    spark = df.sparkSession
+    staging = f"{root.rstrip('/')}/_staging-{_uuid.uuid4().hex[:8]}"
+    w = (df.repartition(path_col) if repartition else df).write.partitionBy(path_col)
+    for k, v in (options or {}).items():
+        w = w.option(k, v)
+    w.format(fmt).save(staging)
+    jvm = spark.sparkContext._jvm
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    written = []
+    prefix = f"{path_col}="
+    for d in list_dirs(spark, staging):
+        if not d.startswith(prefix):
+            continue
+        rel = unescape(d[len(prefix):])
+        fs, src_dir = _fs(spark, f"{staging}/{d}")
+        parts = [s.getPath() for s in fs.listStatus(src_dir)
+                 if s.getPath().getName().startswith("part-")]
+        dest = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{rel}")
+        fs.mkdirs(dest.getParent())
+        if parts:
+            fs.rename(parts[0], dest)
+            written.append(rel)
+    fs, st = _fs(spark, staging)
+    fs.delete(st, True)
+    return written
