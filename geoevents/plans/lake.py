@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
+from geoevents.functions.schema import flat_schema
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ TAGGED_EXTRA = "borough_code string, borough_name string, bin_x bigint, bin_y bi
 def tagged_schema(spec: C.DatasetSpec):
     from pyspark.sql import types as T
     base = C.curated_schema(spec)
-    extra = T.StructType.fromDDL(TAGGED_EXTRA)
+    extra = flat_schema(TAGGED_EXTRA)
     return T.StructType(base.fields + extra.fields)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from geoevents.functions.schema import flat_schema
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +25,7 @@ from geoevents.sinks.tables import current_version_path, utc_now, write_version
 RUN_SCHEMA = ("run_id string, started_at timestamp, ended_at timestamp, inputs string, "
               "outputs string, status string, crime_rows bigint, accident_rows bigint, "
               "score_rows bigint")
-SERVED_SCHEMA = T.StructType.fromDDL(
+SERVED_SCHEMA = flat_schema(
     "area_id string, period string, crimes bigint, accidents bigint, safety_score double, "
     "color string, updated_at timestamp, run_id string")
 
@@ -135,7 +136,7 @@ def backfill_job(lake: Lake, first: str, last: str, landed_before: str) -> DataF
     return spark.read.parquet(path).select(*SC.SCORE_COLUMNS)
 
 
-EXPORT_SCHEMA = T.StructType.fromDDL(
+EXPORT_SCHEMA = flat_schema(
     "areaId string, period string, safetyScore double, color string, crimes bigint, "
     "accidents bigint, updatedAt timestamp, runId string")
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"

@@ -13,6 +13,7 @@ never changes a count and late events update their own month.
 
 from __future__ import annotations
 
+from geoevents.functions.schema import flat_schema
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,7 +103,7 @@ def read_store(spark: SparkSession, store: str, spec: C.DatasetSpec) -> DataFram
 
 def read_counts(spark: SparkSession, counts: str) -> DataFrame:
     """Area-month counts of both datasets, rows with any event only."""
-    schema = T.StructType.fromDDL("area_id string, n bigint, dataset string, period string")
+    schema = flat_schema("area_id string, n bigint, dataset string, period string")
     c = spark.read.schema(schema).parquet(counts)
     return (c.groupBy("area_id", "period").agg(
         F.sum(F.when(F.col("dataset") == "crime", F.col("n")).otherwise(0)).cast("bigint")

@@ -8,6 +8,7 @@ overwrites only its own partition, so nothing lands twice.
 
 from __future__ import annotations
 
+from geoevents.functions.schema import flat_schema
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geoevents.sinks.fs import exists
 from geoevents.sources import portal as P
 
-STORE_SCHEMA = T.StructType.fromDDL(
+STORE_SCHEMA = flat_schema(
     "pull_id bigint, record_id bigint, resource_id string, category string, event_text string, "
     "lat double, lon double, request_offset bigint, batch_id bigint")
 
