@@ -169,3 +169,294 @@ SELECT codes.area_id, periods.period,
        CAST(coalesce(crimes, 0) AS BIGINT) AS crimes, CAST(coalesce(accidents, 0) AS BIGINT) AS accidents
 FROM codes CROSS JOIN periods LEFT JOIN counts USING (area_id, period)
 """
+
+
+def _with(**ctes) -> str:
+    return "WITH " + ",\n".join(f"{k} AS ({v})" for k, v in ctes.items())
+
+
+_SCORE = """
+SELECT area_id, period, crimes, accidents,
+       CASE WHEN peak = 0 THEN 100.0 ELSE ((10000 * (peak - load)) // peak) / 100.0 END AS safety_score,
+       CASE WHEN peak = 0 OR ((10000 * (peak - load)) // peak) / 100.0 >= 67 THEN 'green'
+            WHEN ((10000 * (peak - load)) // peak) / 100.0 >= 34 THEN 'yellow' ELSE 'red' END AS color
+FROM (SELECT *, crimes + accidents AS load, max(crimes + accidents) OVER (PARTITION BY period) AS peak
+      FROM amc)"""
+
+AREA_SCORES = _with(amc=AREA_MONTH_COUNTS) + _SCORE
+
+LATEST_SCORE_PER_AREA = _with(amc=AREA_MONTH_COUNTS, s=_SCORE) + """
+SELECT area_id, arg_max(period, period) AS period, arg_max(safety_score, period) AS safety_score,
+       arg_max(color, period) AS color, arg_max(crimes, period) AS crimes,
+       arg_max(accidents, period) AS accidents
+FROM s GROUP BY area_id"""
+
+AREA_SCORE_COLOUR_CHANGES = _with(amc=AREA_MONTH_COUNTS, s=_SCORE) + """
+SELECT * FROM (
+  SELECT area_id, period, lag(period) OVER w AS prev_period, lag(color) OVER w AS prev_color,
+         color, lag(safety_score) OVER w AS prev_score, safety_score AS score
+  FROM s WINDOW w AS (PARTITION BY area_id ORDER BY period))
+WHERE prev_period IS NOT NULL AND color <> prev_color"""
+
+AREA_YEAR_OVER_YEAR = _with(amc=AREA_MONTH_COUNTS) + """,
+y AS (SELECT area_id, substr(period, 1, 4) AS year, CAST(sum(crimes) AS BIGINT) AS crimes
+      FROM amc GROUP BY ALL)
+SELECT a.area_id, a.year, a.crimes, b.crimes AS prev_crimes,
+       CASE WHEN b.crimes IS NULL OR b.crimes = 0 THEN NULL
+            ELSE (a.crimes - b.crimes) / CAST(b.crimes AS DOUBLE) END AS change
+FROM y a LEFT JOIN y b ON a.area_id = b.area_id AND CAST(b.year AS INT) = CAST(a.year AS INT) - 1"""
+
+AREA_ROLLING_12_MONTH = _with(amc=AREA_MONTH_COUNTS) + """,
+m AS (SELECT *, CAST(substr(period, 1, 4) AS INT) * 12 + CAST(substr(period, 6, 2) AS INT) - 1 AS mi
+      FROM amc)
+SELECT a.area_id, a.period, CAST(sum(b.crimes) AS BIGINT) AS crimes_12m,
+       CAST(sum(b.accidents) AS BIGINT) AS accidents_12m
+FROM m a JOIN m b ON a.area_id = b.area_id AND b.mi BETWEEN a.mi - 11 AND a.mi
+GROUP BY a.area_id, a.period"""
+
+AREA_MONTHLY_RANK = _with(amc=AREA_MONTH_COUNTS) + """
+SELECT period, area_id, crimes + accidents AS load,
+       CAST(rank() OVER (PARTITION BY period ORDER BY crimes + accidents DESC) AS INT) AS rank
+FROM amc"""
+
+GRID_CELL_MONTH_COUNTS = _with(c=CRIME_WITH_AREAS, a=ACCIDENTS_WITH_AREAS) + """
+SELECT bin_id, bin_x, bin_y, period, CAST(sum(c) AS BIGINT) AS crimes, CAST(sum(a) AS BIGINT) AS accidents
+FROM (SELECT bin_id, bin_x, bin_y, strftime(event_date, '%Y-%m') AS period, 1 AS c, 0 AS a FROM c
+      UNION ALL
+      SELECT bin_id, bin_x, bin_y, strftime(event_date, '%Y-%m'), 0, 1 FROM a)
+GROUP BY ALL"""
+
+TOP_HOTSPOT_CELLS_PER_AREA = _with(c=CRIME_WITH_AREAS) + """
+SELECT borough_code, rank, bin_id, crimes FROM (
+  SELECT borough_code, bin_id, count(*) AS crimes,
+         CAST(row_number() OVER (PARTITION BY borough_code ORDER BY count(*) DESC, bin_id) AS INT) AS rank
+  FROM c WHERE borough_code IS NOT NULL GROUP BY borough_code, bin_id)
+WHERE rank <= 5"""
+
+AREA_CATEGORY_MIX = _with(c=CRIME_WITH_AREAS) + """
+SELECT borough_code, categorie, count(*) AS crimes,
+       count(*) / sum(count(*)) OVER (PARTITION BY borough_code) AS share
+FROM c WHERE borough_code IS NOT NULL GROUP BY borough_code, categorie"""
+
+ACCIDENT_SEVERITY_BY_AREA_YEAR = _with(a=ACCIDENTS_WITH_AREAS) + """
+SELECT borough_code, year, gravite, count(*) AS collisions FROM a GROUP BY ALL"""
+
+DISTRICT_SHIFT_PROFILE = _with(c=CURATED_CRIME) + """
+SELECT pdq, quart, count(*) AS crimes, count(*) / sum(count(*)) OVER (PARTITION BY pdq) AS share
+FROM c GROUP BY pdq, quart"""
+
+DISTRICT_AREA_CROSSWALK = _with(c=CRIME_WITH_AREAS) + """
+SELECT pdq, borough_code, count(*) AS crimes,
+       row_number() OVER (PARTITION BY pdq ORDER BY count(*) DESC, borough_code) = 1 AS is_main
+FROM c WHERE pdq IS NOT NULL AND borough_code IS NOT NULL GROUP BY pdq, borough_code"""
+
+UNASSIGNED_EVENTS_BY_CELL = _with(c=CRIME_WITH_AREAS, a=ACCIDENTS_WITH_AREAS) + """
+SELECT bin_id, CAST(sum(c) AS BIGINT) AS crimes, CAST(sum(a) AS BIGINT) AS accidents,
+       min(event_date) AS first_date, max(event_date) AS last_date
+FROM (SELECT bin_id, event_date, 1 AS c, 0 AS a FROM c WHERE borough_code IS NULL
+      UNION ALL SELECT bin_id, event_date, 0, 1 FROM a WHERE borough_code IS NULL)
+GROUP BY bin_id"""
+
+GRID_PYRAMID_COUNTS = _with(c=CRIME_WITH_AREAS) + """,
+s AS (SELECT unnest([0.0025::DOUBLE, 0.01::DOUBLE, 0.04::DOUBLE]) AS cell_size),
+cells AS (SELECT cell_size, CAST(floor((lon + 180.0::DOUBLE) / cell_size) AS BIGINT) AS cell_x,
+                 CAST(floor((lat + 90.0::DOUBLE) / cell_size) AS BIGINT) AS cell_y FROM c, s)
+SELECT cell_size, cell_x, cell_y, count(*) AS crimes FROM cells GROUP BY ALL
+UNION ALL
+SELECT cell_size, NULL, NULL, count(*) FROM cells GROUP BY cell_size"""
+
+SEVERE_COLLISION_CELLS = _with(a=ACCIDENTS_WITH_AREAS) + """,
+sev AS (SELECT *, regexp_replace(gravite, '^\\s+|\\s+$', '', 'g') AS g FROM a
+        WHERE regexp_replace(gravite, '^\\s+|\\s+$', '', 'g') IN ('Grave', 'Mortel')),
+cell AS (SELECT bin_id, count(*) AS severe, count(*) FILTER (WHERE g = 'Mortel') AS fatal
+         FROM sev GROUP BY bin_id),
+area AS (SELECT bin_id, arg_min(borough_code, (-n, borough_code)) AS borough_code FROM (
+           SELECT bin_id, borough_code, count(*) AS n FROM sev WHERE borough_code IS NOT NULL
+           GROUP BY ALL) GROUP BY bin_id)
+SELECT CAST(row_number() OVER (ORDER BY severe DESC, fatal DESC, bin_id) AS INT) AS rank,
+       cell.bin_id, severe, fatal, area.borough_code
+FROM cell LEFT JOIN area USING (bin_id)
+ORDER BY severe DESC, fatal DESC, bin_id LIMIT 50"""
+
+CURRENT_CRIME_RECORDS = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY _id ORDER BY landed_at DESC, snapshot_file DESC) AS rn,
+         CAST(count(DISTINCT snapshot_file) OVER (PARTITION BY _id) AS INT) AS versions,
+         min(landed_at) OVER (PARTITION BY _id) AS first_landed_at
+  FROM crime_reports) WHERE rn = 1"""
+
+LATE_ARRIVAL_PROFILE = f"""
+WITH f AS (
+  SELECT 'crime' AS dataset, _id::VARCHAR AS id, arg_min_null(DATE, landed_at) AS t, min(landed_at) AS l
+  FROM crime_reports GROUP BY _id
+  UNION ALL
+  SELECT 'accidents', NO_SEQ_COLL, arg_min_null(DT_ACCDN, landed_at), min(landed_at)
+  FROM accident_reports GROUP BY NO_SEQ_COLL),
+p AS (SELECT dataset, {_date('t')} AS d, l FROM f),
+g AS (SELECT dataset, strftime(d, '%Y-%m') AS event_month,
+             date_diff('day', d, CAST(l AT TIME ZONE 'UTC' AS DATE)) AS lag FROM p WHERE d IS NOT NULL)
+SELECT dataset, event_month, count(*) AS records, count(*) FILTER (WHERE lag <= 30) AS within_30,
+       count(*) FILTER (WHERE lag > 30 AND lag <= 365) AS within_365,
+       count(*) FILTER (WHERE lag > 365) AS later, CAST(max(lag) AS INT) AS max_lag_days
+FROM g GROUP BY ALL"""
+
+
+def _quality(table: str, lat: str, lon: str, dataset: str) -> str:
+    blank = lambda c: f"({c} IS NULL OR regexp_matches({c}, '^\\s*$'))"
+    return f"""
+SELECT '{dataset}' AS dataset, snapshot_file, count(*) AS rows,
+  count(*) FILTER (WHERE cls = 'missing') AS missing, count(*) FILTER (WHERE cls = 'unreadable') AS unreadable,
+  count(*) FILTER (WHERE cls = 'placeholder') AS placeholder,
+  count(*) FILTER (WHERE cls = 'outside_box') AS outside_box, count(*) FILTER (WHERE cls = 'ok') AS ok
+FROM (SELECT snapshot_file,
+  CASE WHEN {blank(lat)} OR {blank(lon)} THEN 'missing'
+       WHEN ({_num(lat)}) IS NULL OR ({_num(lon)}) IS NULL THEN 'unreadable'
+       WHEN ({_num(lat)}) = 1 AND ({_num(lon)}) = 1 THEN 'placeholder'
+       WHEN NOT coalesce((({_num(lat)}) BETWEEN 45.0 AND 46.1) AND (({_num(lon)}) BETWEEN -74.2 AND -73.2)
+                AND NOT isnan({_num(lat)}) AND NOT isnan({_num(lon)}), false) THEN 'outside_box'
+       ELSE 'ok' END AS cls
+  FROM {table}) GROUP BY snapshot_file"""
+
+
+COORDINATE_QUALITY_BY_SNAPSHOT = (_quality("crime_reports", "LATITUDE", "LONGITUDE", "crime")
+                                  + " UNION ALL " +
+                                  _quality("accident_reports", "LOC_LAT", "LOC_LONG", "accidents"))
+
+JURISDICTION_LABEL_AUDIT = """
+SELECT MRC AS mrc, count(*) AS rows,
+       coalesce(regexp_matches(MRC, 'Montr[eé]al[ \\t\\n\\x0B\\f\\r]*\\(66'), false) AS kept
+FROM accident_reports GROUP BY MRC"""
+
+_WHOLE = lambda c: f"CASE WHEN regexp_matches({c}, '^\\s*[+-]?\\d+\\s*$') THEN TRY_CAST(regexp_replace({c}, '\\s', '', 'g') AS BIGINT) END"
+
+VICTIM_COUNT_CONSISTENCY = f"""
+SELECT snapshot_file, status, count(*) AS rows FROM (
+  SELECT snapshot_file,
+    CASE WHEN t IS NULL OR m IS NULL OR g IS NULL OR l IS NULL THEN 'unknown'
+         WHEN t = m + g + l THEN 'consistent' ELSE 'inconsistent' END AS status
+  FROM (SELECT snapshot_file, {_WHOLE('NB_VICTIMES_TOTAL')} AS t, {_WHOLE('NB_MORTS')} AS m,
+               {_WHOLE('NB_BLESSES_GRAVES')} AS g, {_WHOLE('NB_BLESSES_LEGERS')} AS l
+        FROM accident_reports))
+GROUP BY ALL"""
+
+_CRIME_PARSED = f"""
+SELECT *, trim(CATEGORIE, ' ') AS p_categorie, trim(QUART, ' ') AS p_quart, trim(PDQ, ' ') AS p_pdq,
+       {_date('DATE')} AS event_date, {_num('LATITUDE')} AS lat, {_num('LONGITUDE')} AS lon
+FROM crime_reports"""
+
+DEDUP_COLLISION_REPORT = _with(p=_CRIME_PARSED) + f"""
+SELECT event_date, p_pdq AS pdq, lat, lon, p_categorie AS categorie,
+       list_sort(list_distinct(list(p_quart) FILTER (WHERE p_quart IS NOT NULL))) AS shifts,
+       count(*) AS raw_rows, min(p_quart) AS kept_quart
+FROM p WHERE event_date IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND {_BOX}
+GROUP BY event_date, p_pdq, lat, lon, p_categorie
+HAVING count(DISTINCT p_quart) + max(CASE WHEN p_quart IS NULL THEN 1 ELSE 0 END) >= 2"""
+
+QUARANTINE_REJECTED_CRIME = _with(p=_CRIME_PARSED) + f"""
+SELECT _id, CATEGORIE, DATE, QUART, PDQ, X, Y, LONGITUDE, LATITUDE, snapshot_file, landed_at,
+  CASE WHEN event_date IS NULL THEN 'bad_date'
+       WHEN lat IS NULL OR lon IS NULL THEN 'bad_coordinates' ELSE 'outside_box' END AS reason
+FROM p WHERE event_date IS NULL OR lat IS NULL OR lon IS NULL OR NOT ({_BOX})"""
+
+QUARANTINE_REJECTED_ACCIDENTS = f"""
+WITH p AS (SELECT *, {_date('DT_ACCDN')} AS event_date, {_num('LOC_LAT')} AS lat,
+                  {_num('LOC_LONG')} AS lon FROM accident_reports)
+SELECT NO_SEQ_COLL, GRAVITE, CD_MUNCP, MRC, DT_ACCDN, LOC_LAT, LOC_LONG, snapshot_file, landed_at,
+  CASE WHEN event_date IS NULL THEN 'bad_date'
+       WHEN lat IS NULL OR lon IS NULL THEN 'bad_coordinates'
+       WHEN NOT ({_BOX}) THEN 'outside_box' ELSE 'other_jurisdiction' END AS reason
+FROM p WHERE event_date IS NULL OR lat IS NULL OR lon IS NULL OR NOT ({_BOX})
+   OR NOT coalesce(regexp_matches(MRC, 'Montr[eé]al[ \\t\\n\\x0B\\f\\r]*\\(66'), false)"""
+
+_CURRENT_ACCIDENTS = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY NO_SEQ_COLL ORDER BY landed_at DESC, snapshot_file DESC) AS rn
+  FROM accident_reports) WHERE rn = 1"""
+
+STREET_COLLISION_RANKING = _with(cur=_CURRENT_ACCIDENTS) + """,
+s AS (SELECT lower(regexp_replace(RUE_ACCDN, '^\\s+|\\s+$', '', 'g')) AS street,
+             regexp_replace(GRAVITE, '^\\s+|\\s+$', '', 'g') AS g
+      FROM cur WHERE coalesce(regexp_matches(MRC, 'Montr[eé]al[ \\t\\n\\x0B\\f\\r]*\\(66'), false))
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, street) AS INT) AS rank, street,
+       count(*) AS collisions, count(*) FILTER (WHERE g IN ('Grave', 'Mortel')) AS severe
+FROM s WHERE street IS NOT NULL AND street <> '' GROUP BY street
+ORDER BY collisions DESC, street LIMIT 20"""
+
+HOUR_WEEKDAY_COLLISION_PROFILE = _with(cur=_CURRENT_ACCIDENTS) + f""",
+r AS (SELECT {_date('DT_ACCDN')} AS d, HEURE_ACCDN AS h,
+             coalesce({_WHOLE('NB_BLESSES_GRAVES')}, 0) + coalesce({_WHOLE('NB_BLESSES_LEGERS')}, 0) AS inj
+      FROM cur)
+SELECT CAST(isodow(d) AS INT) AS weekday, CAST(substr(h, 1, 2) AS INT) AS hour,
+       count(*) AS collisions, CAST(sum(inj) AS BIGINT) AS injured
+FROM r WHERE d IS NOT NULL AND regexp_matches(h, '^\\d{{2}}:00:00-\\d{{2}}:59:00$')
+  AND substr(h, 1, 2) = substr(h, 10, 2)
+GROUP BY ALL"""
+
+
+def _matches(points_sql: str, file_name: str, cols: str) -> str:
+    return f"""
+WITH cur AS ({points_sql}),
+pts AS (SELECT row_number() OVER () AS id, * FROM cur),
+{AREAS_CTE},
+{EDGES_CTE},
+{containment_ctes('pts', file_name)},
+dim AS (SELECT ordinal, borough_code, borough_name FROM areas WHERE file_name = '{file_name}')
+SELECT {cols}, inside.ordinal, dim.borough_code, dim.borough_name,
+       CAST(row_number() OVER (PARTITION BY pts.id ORDER BY inside.ordinal) AS INT) AS match_rank
+FROM pts JOIN inside USING (id) JOIN dim USING (ordinal)"""
+
+
+POINT_AREA_ALL_MATCHES = _matches(CURATED_CRIME, "ref/boroughs.geojson",
+                                  "event_date, pdq, lat, lon, categorie")
+
+NEIGHBOURHOOD_MONTH_COUNTS = f"""
+SELECT ordinal, borough_code AS code, borough_name AS name, strftime(event_date, '%Y-%m') AS period,
+       count(*) AS crimes
+FROM ({_matches(CURATED_CRIME, 'ref/neighbourhoods.geojson', 'event_date')}) GROUP BY ALL"""
+
+
+def _first_code(points_sql: str, file_name: str, key: str) -> str:
+    return f"""
+WITH cur AS ({points_sql}),
+pts AS (SELECT row_number() OVER () AS id, * FROM cur),
+{AREAS_CTE},
+{EDGES_CTE},
+{containment_ctes('pts', file_name)},
+first AS (SELECT id, min(ordinal) AS ordinal FROM inside GROUP BY id),
+dim AS (SELECT ordinal, borough_code FROM areas WHERE file_name = '{file_name}')
+SELECT {key}, dim.borough_code FROM pts LEFT JOIN first USING (id) LEFT JOIN dim USING (ordinal)"""
+
+
+def _change(points_sql: str, dataset: str, key: str) -> str:
+    on = " AND ".join(f"o.{k} IS NOT DISTINCT FROM n.{k}" for k in key.split(", "))
+    return f"""
+SELECT '{dataset}' AS dataset, o.borough_code AS old_code, n.borough_code AS new_code, count(*) AS events
+FROM ({_first_code(points_sql, 'ref/boroughs.geojson', key)}) o
+JOIN ({_first_code(points_sql, 'ref/boroughs-2025.geojson', key)}) n ON {on}
+WHERE o.borough_code IS DISTINCT FROM n.borough_code GROUP BY ALL"""
+
+
+BOUNDARY_CHANGE_IMPACT = (
+    _change(CURATED_CRIME, "crime", "event_date, pdq, lat, lon, categorie")
+    + " UNION ALL "
+    + _change(CURATED_ACCIDENTS, "accidents", "event_date, cd_muncp, lat, lon, gravite"))
+
+AREA_CATALOG = f"""
+WITH {AREAS_CTE}
+SELECT a.file_name AS source, a.ordinal, a.borough_code AS area_id, a.borough_name AS name,
+       CASE WHEN a.file_name = 'ref/neighbourhoods.geojson'
+            THEN json_extract_string(t.props, '$.borough') END AS parent,
+       CAST(len(a.parts) AS INT) AS parts,
+       CAST(list_sum(list_transform(a.parts, lambda p: len(p) - 1)) AS INT) AS holes,
+       CAST(list_sum(list_transform(a.parts, lambda p: list_sum(list_transform(p, lambda r: len(r)))))
+            AS BIGINT) AS vertices,
+       b.fetched_at
+FROM areas a JOIN typed t USING (file_name, ordinal) JOIN boundary_files b USING (file_name)"""
+
+NEAR_REPEAT_CRIME_PAIRS = _with(c=CURATED_CRIME) + """,
+p AS (SELECT row_number() OVER () AS id, * FROM c WHERE categorie IS NOT NULL)
+SELECT a.categorie, strftime(least(a.event_date, b.event_date), '%Y') AS year, count(*) AS pairs
+FROM p a JOIN p b ON a.categorie = b.categorie AND a.id < b.id
+  AND b.event_date BETWEEN a.event_date - INTERVAL 14 DAY AND a.event_date + INTERVAL 14 DAY
+WHERE sqrt(((b.lon - a.lon) * 78000.0::DOUBLE) ** 2 + ((b.lat - a.lat) * 111000.0::DOUBLE) ** 2) <= 200.0
+GROUP BY ALL"""
