@@ -125,9 +125,20 @@ def with_year_month(df: DataFrame) -> DataFrame:
                            "month": F.date_format("event_date", "MM")})
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan of few, large splits over all task slots before heavy parsing.
+
+    A landed table of many files already has many splits and is left
+    alone; only when the scan has fewer splits than the cluster has slots
+    are rows redistributed round-robin.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def clean(raw: DataFrame, spec: DatasetSpec, box=DEFAULT_BOX) -> DataFrame:
     """Raw landed rows to curated rows: typed, filtered, deduplicated."""
-    parsed = parse_rows(raw, spec)
+    parsed = parse_rows(spread(raw), spec)
     rows = kept_rows(parsed, spec, box).select(*spec.key, *spec.rest)
     return with_year_month(dedup(rows, spec)).select(*spec.output)
 

@@ -49,8 +49,8 @@ def nearest_edges(points: DataFrame, areas: DataFrame, lon: str = "lon", lat: st
     to the edge of that neighbourhood it is exact; other points go on to a
     coarser level.  Ties go to the lowest ordinal.
     """
-    edges = area_edges(areas)
-    pending = points
+    edges = area_edges(areas).checkpoint()
+    pending = points.checkpoint()
     done = []
     for i, size in enumerate(levels):
         cells = _edge_cells(edges, size)
@@ -67,10 +67,11 @@ def nearest_edges(points: DataFrame, areas: DataFrame, lon: str = "lon", lat: st
         scored = joined.withColumn("__best", best).drop("edges")
         last = i == len(levels) - 1
         ok = F.col("__best").isNotNull() & ((F.col("__best.d") < bound) | F.lit(last))
-        done.append(scored.where(ok).withColumns({
+        scored = scored.withColumn("__ok", ok).checkpoint()
+        done.append(scored.where("__ok").withColumns({
             "nearest_ordinal": F.col("__best.o"), "distance_deg": F.col("__best.d")})
-            .drop("__best", "__cx", "__cy"))
-        pending = scored.where(~ok).drop("__best", "__cx", "__cy")
+            .drop("__best", "__cx", "__cy", "__ok"))
+        pending = scored.where(~F.col("__ok")).drop("__best", "__cx", "__cy", "__ok")
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)

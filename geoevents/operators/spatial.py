@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.geometry import finite, grid_columns, DEFAULT_CELL
 
-DEFAULT_BAND = 0.001
+DEFAULT_BAND = 0.0002
 # Largest number of (band, edge) entries the index may hold and still be
 # broadcast to every executor; each entry is about 60 bytes.
 BROADCAST_MAX_ENTRIES = 2_000_000
@@ -65,21 +65,43 @@ def band_index(edges: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
     return filed.groupBy("band").agg(F.collect_list("e").alias("edges"))
 
 
+_RING_BITS = 16
+
+
 def containing_ordinals(edges: Column, x: Column, y: Column) -> Column:
-    """Sorted ordinals of the areas containing (x, y), given its band's edges."""
+    """Sorted ordinals of the areas containing (x, y), given its band's edges.
+
+    Each expression below is referenced once, so every step runs once per
+    point: crossing edges become sorted ring codes (ordinal, part, ring);
+    equal codes cancel in pairs, leaving the rings crossed an odd number of
+    times; one more fold keeps the parts whose shell is odd and no hole is.
+    """
     crossings = F.filter(edges, lambda e: ((e["y1"] <= y) != (e["y2"] <= y)) & (
         x < (e["x2"] - e["x1"]) * (y - e["y1"]) / (e["y2"] - e["y1"]) + e["x1"]))
-    keys = F.array_distinct(F.transform(crossings, lambda e: F.struct(
-        e["o"].alias("o"), e["p"].alias("p"), e["r"].alias("r"))))
-    odd = F.filter(keys, lambda k: F.size(F.filter(
-        crossings, lambda e: (e["o"] == k["o"]) & (e["p"] == k["p"]) & (e["r"] == k["r"]))) % 2 == 1)
-    shells = F.transform(F.filter(odd, lambda k: k["r"] == 0),
-                         lambda k: F.struct(k["o"].alias("o"), k["p"].alias("p")))
-    holes = F.transform(F.filter(odd, lambda k: k["r"] > 0),
-                        lambda k: F.struct(k["o"].alias("o"), k["p"].alias("p")))
-    inside = F.array_except(shells, holes)
-    return F.coalesce(F.array_sort(F.array_distinct(F.transform(inside, lambda k: k["o"]))),
-                      F.array().cast("array<bigint>"))
+    shift = F.lit(1 << _RING_BITS).cast("bigint")
+    codes = F.array_sort(F.transform(
+        crossings, lambda e: (e["o"] * shift + e["p"]) * shift + e["r"]))
+    odd = F.aggregate(codes, F.array().cast("array<bigint>"), lambda acc, c: F.when(
+        (F.size(acc) > 0) & (F.get(acc, F.size(acc) - 1) == c),
+        F.slice(acc, 1, F.size(acc) - 1)).otherwise(F.concat(acc, F.array(c))))
+    start = F.struct(F.array().cast("array<bigint>").alias("ords"),
+                     F.lit(-1).cast("bigint").alias("part"), F.lit(False).alias("ok"))
+
+    def step(acc, c):
+        part = F.floor(c / shift)
+        ring = c - part * shift
+        closed = F.when(acc["ok"], F.concat(acc["ords"], F.array(F.floor(acc["part"] / shift))))
+        return F.when(part != acc["part"], F.struct(
+            F.coalesce(closed, acc["ords"]).alias("ords"), part.alias("part"),
+            (ring == 0).alias("ok"))).otherwise(F.struct(
+                acc["ords"].alias("ords"), acc["part"].alias("part"), F.lit(False).alias("ok")))
+
+    def finish(acc):
+        last = F.when(acc["ok"], F.concat(acc["ords"], F.array(F.floor(acc["part"] / shift))))
+        return F.array_distinct(F.coalesce(last, acc["ords"]))
+
+    inside = F.aggregate(odd, start, step, finish)
+    return F.coalesce(inside, F.array().cast("array<bigint>"))
 
 
 @dataclass
