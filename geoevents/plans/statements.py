@@ -460,3 +460,53 @@ FROM p a JOIN p b ON a.categorie = b.categorie AND a.id < b.id
   AND b.event_date BETWEEN a.event_date - INTERVAL 14 DAY AND a.event_date + INTERVAL 14 DAY
 WHERE sqrt(((b.lon - a.lon) * 78000.0::DOUBLE) ** 2 + ((b.lat - a.lat) * 111000.0::DOUBLE) ** 2) <= 200.0
 GROUP BY ALL"""
+
+NEAREST_AREA_FOR_UNASSIGNED = f"""
+WITH cur AS ({CURATED_CRIME}),
+pts AS (SELECT row_number() OVER () AS id, * FROM cur),
+{AREAS_CTE},
+{EDGES_CTE},
+{containment_ctes('pts', 'ref/boroughs.geojson')},
+out AS (SELECT * FROM pts WHERE id NOT IN (SELECT id FROM inside)),
+alle AS (SELECT ordinal, e[1] AS x1, e[2] AS y1, e[3] AS x2, e[4] AS y2 FROM edges0
+         WHERE file_name = 'ref/boroughs.geojson'),
+d AS (
+  SELECT o.id, a.ordinal,
+         CASE WHEN (a.x2 - a.x1) * (a.x2 - a.x1) + (a.y2 - a.y1) * (a.y2 - a.y1) > 0
+              THEN greatest(0.0, least(1.0, ((o.lon - a.x1) * (a.x2 - a.x1) + (o.lat - a.y1) * (a.y2 - a.y1))
+                   / ((a.x2 - a.x1) * (a.x2 - a.x1) + (a.y2 - a.y1) * (a.y2 - a.y1)))) ELSE 0.0 END AS t,
+         a.x1, a.y1, a.x2, a.y2, o.lon, o.lat
+  FROM out o, alle a),
+dist AS (SELECT id, ordinal,
+                sqrt((lon - (x1 + t * (x2 - x1))) ** 2 + (lat - (y1 + t * (y2 - y1))) ** 2) AS dd FROM d),
+best AS (SELECT id, arg_min(ordinal, (dd, ordinal)) AS nearest_ordinal, min(dd) AS distance_deg
+         FROM dist GROUP BY id),
+dim AS (SELECT ordinal, borough_code FROM areas WHERE file_name = 'ref/boroughs.geojson')
+SELECT o.event_date, o.pdq, o.lat, o.lon, o.categorie, best.nearest_ordinal,
+       dim.borough_code AS nearest_code, best.distance_deg
+FROM out o JOIN best USING (id) LEFT JOIN dim ON dim.ordinal = best.nearest_ordinal"""
+
+CURRENT_ACCIDENT_RECORDS = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY NO_SEQ_COLL ORDER BY landed_at DESC, snapshot_file DESC) AS rn,
+         CAST(count(DISTINCT snapshot_file) OVER (PARTITION BY NO_SEQ_COLL) AS INT) AS versions,
+         min(landed_at) OVER (PARTITION BY NO_SEQ_COLL) AS first_landed_at
+  FROM accident_reports) WHERE rn = 1"""
+
+SNAPSHOT_DELTA_CRIME = """
+WITH snap AS (SELECT snapshot_file, min(landed_at) AS first_landed_at, count(*) AS rows
+              FROM crime_reports GROUP BY ALL),
+rec AS (SELECT DISTINCT c._id, c.snapshot_file, s.first_landed_at,
+               to_json(struct_pack(a := CATEGORIE, b := DATE, c := QUART, d := PDQ, e := X, f := Y,
+                                   g := LONGITUDE, h := LATITUDE)) AS content
+        FROM crime_reports c JOIN snap s USING (snapshot_file)),
+prev AS (SELECT *, lag(content) OVER w AS prev_content, lag(1) OVER w AS seen
+         FROM rec WINDOW w AS (PARTITION BY _id ORDER BY first_landed_at, snapshot_file))
+SELECT s.snapshot_file, s.first_landed_at, s.rows,
+       count(*) FILTER (WHERE seen IS NULL) AS new_records,
+       count(*) FILTER (WHERE seen IS NOT NULL AND prev_content = content) AS unchanged,
+       count(*) FILTER (WHERE seen IS NOT NULL AND prev_content <> content) AS changed
+FROM snap s JOIN prev p USING (snapshot_file) GROUP BY ALL"""
+
+READ_CURATED_MONTH_RANGE = f"""
+SELECT * FROM ({CURATED_CRIME}) WHERE year || '-' || month BETWEEN '2019-03' AND '2020-06'"""
