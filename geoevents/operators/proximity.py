@@ -15,8 +15,9 @@ from geoevents.functions.geometry import finite, segment_distance
 from geoevents.operators.spatial import area_edges
 
 # Search levels of the nearest-edge query: cell sizes in degrees.  The last
-# level is wider than any boundary file, so every point resolves there.
-NEAREST_LEVELS = (0.01, 0.1, 1.0, 400.0)
+# level's 3x3 neighbourhood spans 90 degrees, wider than any city boundary
+# file, so every point resolves there.
+NEAREST_LEVELS = (0.01, 0.1, 30.0)
 
 
 def _cell(v: Column, size: float) -> Column:

@@ -27,7 +27,8 @@ def features(boundaries: DataFrame) -> DataFrame:
     ``coords`` holds Polygon and MultiPolygon coordinates in one shape,
     parts → rings → positions → ordinates, a Polygon being one part.
     """
-    files = boundaries.select("file_name", "fetched_at", F.parse_json("body").alias("doc"))
+    from geoevents.operators.clean import spread
+    files = spread(boundaries).select("file_name", "fetched_at", F.parse_json("body").alias("doc"))
     feats = files.select(
         "file_name", "fetched_at",
         F.posexplode(F.try_variant_get("doc", "$.features", "array<variant>")).alias("position", "f"))
