@@ -510,3 +510,79 @@ FROM snap s JOIN prev p USING (snapshot_file) GROUP BY ALL"""
 
 READ_CURATED_MONTH_RANGE = f"""
 SELECT * FROM ({CURATED_CRIME}) WHERE year || '-' || month BETWEEN '2019-03' AND '2020-06'"""
+
+_ENVELOPE = """
+SELECT *, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS parsed
+FROM portal_replies"""
+
+_GOOD = f"""
+SELECT *, parsed AND http_status = 200
+          AND coalesce(TRY_CAST(json_extract_string(body, '$.success') AS BOOLEAN), false) AS good,
+       CASE WHEN parsed AND json_type(body, '$.result.records') = 'ARRAY'
+            THEN json_array_length(body, '$.result.records') END AS n
+FROM ({_ENVELOPE})"""
+
+SCAN_REPLY_DOCUMENTS = f"""
+SELECT reply_id, parsed,
+  CASE WHEN parsed THEN TRY_CAST(json_extract_string(body, '$.success') AS BOOLEAN) END AS success,
+  CASE WHEN parsed THEN TRY_CAST(json_extract_string(body, '$.result.offset') AS BIGINT) END AS result_offset,
+  CASE WHEN parsed THEN TRY_CAST(json_extract_string(body, '$.result.limit') AS BIGINT) END AS result_limit,
+  CASE WHEN parsed THEN TRY_CAST(json_extract_string(body, '$.result.total') AS BIGINT) END AS result_total,
+  CAST(n AS INT) AS n_records,
+  CASE WHEN parsed THEN json_extract_string(body, '$.error.message') END AS error_message
+FROM ({_GOOD})"""
+
+PORTAL_PULL_AUDIT = f"""
+WITH g AS ({_GOOD}),
+r AS (SELECT *, row_number() OVER (PARTITION BY pull_id, request_offset, good
+                                   ORDER BY fetched_at, reply_id) AS rn,
+             TRY_CAST(json_extract_string(body, '$.result.total') AS BIGINT) AS total FROM g),
+s AS (SELECT *, good AND rn = 1 AND n > 0 AND n < request_limit AND n < total - request_offset AS short
+      FROM r)
+SELECT pull_id, min(resource_id) AS resource_id, count(*) AS requests,
+       count(*) FILTER (WHERE NOT good) AS failed, count(*) FILTER (WHERE good AND rn > 1) AS repeated,
+       count(*) FILTER (WHERE short) AS short_pages,
+       CAST(coalesce(sum(CASE WHEN short THEN least(request_limit, total - request_offset) - n END), 0)
+            AS BIGINT) AS skipped_rows,
+       CASE WHEN bool_or(good AND n = 0) THEN 'complete' ELSE 'stopped' END AS status
+FROM s GROUP BY pull_id"""
+
+_RECORD_FIELDS = f"""
+good AS (SELECT * FROM ({_GOOD}) WHERE good),
+recs AS (SELECT reply_id, pull_id, resource_id, request_offset, fetched_at,
+                unnest(CAST(json_extract(body, '$.result.records') AS JSON[])) AS rec,
+                generate_subscripts(CAST(json_extract(body, '$.result.records') AS JSON[]), 1) AS pos
+         FROM good),
+kv AS (SELECT reply_id, pull_id, resource_id, request_offset, fetched_at, pos, k AS raw,
+              regexp_replace(lower(regexp_replace(k, '^\\s+|\\s+$', '', 'g')), '[^a-z0-9_]+', '_', 'g') AS key,
+              json_extract_string(rec, '$."' || k || '"') AS value
+       FROM recs, unnest(json_keys(rec)) AS t(k)),
+per AS (SELECT reply_id, pull_id, resource_id, request_offset, fetched_at, pos,
+               TRY_CAST(max(value) FILTER (WHERE key = '_id') AS BIGINT) AS record_id,
+               coalesce(max(value) FILTER (WHERE key = 'categorie'), max(value) FILTER (WHERE key = 'gravite')) AS category,
+               coalesce(max(value) FILTER (WHERE key = 'date'), max(value) FILTER (WHERE key = 'dt_accdn')) AS event_text,
+               TRY_CAST(coalesce(max(value) FILTER (WHERE key = 'latitude'), max(value) FILTER (WHERE key = 'loc_lat')) AS DOUBLE) AS lat,
+               TRY_CAST(coalesce(max(value) FILTER (WHERE key = 'longitude'), max(value) FILTER (WHERE key = 'loc_long')) AS DOUBLE) AS lon
+        FROM kv GROUP BY ALL)"""
+
+INGEST_PORTAL_PULL = f"""
+WITH {_RECORD_FIELDS},
+one AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY pull_id, record_id ORDER BY request_offset, pos, reply_id) AS rn
+  FROM per) WHERE rn = 1)
+SELECT one.pull_id, one.resource_id, p.dataset_name, one.record_id, one.category, one.event_text,
+       one.lat, one.lon
+FROM one LEFT JOIN portal_resources p USING (resource_id)"""
+
+RESUME_PORTAL_PULL = f"""
+WITH g AS ({_GOOD}),
+last AS (SELECT pull_id, arg_max(good, (fetched_at, reply_id)) AS good,
+                arg_max(request_offset, (fetched_at, reply_id)) AS resume_offset,
+                arg_max(request_limit, (fetched_at, reply_id)) AS request_limit,
+                arg_max(resource_id, (fetched_at, reply_id)) AS resource_id
+         FROM g GROUP BY pull_id),
+{_RECORD_FIELDS},
+landed AS (SELECT pull_id, count(DISTINCT record_id) AS landed_records FROM per GROUP BY pull_id)
+SELECT last.pull_id, resource_id, resume_offset, CAST(request_limit AS INT) AS request_limit,
+       coalesce(landed_records, 0) AS landed_records
+FROM last LEFT JOIN landed USING (pull_id) WHERE NOT last.good"""
