@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from geoevents.operators import clean as C
 from geoevents.operators import scores as SC
 from geoevents.operators import spatial as S
-from geoevents.plans.lake import BOROUGHS, BOROUGHS_NEXT, NEIGHBOURHOODS, Lake, SPECS
-from geoevents.sinks.tables import read_monthly
+from geoevents.plans.lake import BOROUGHS, BOROUGHS_NEXT, NEIGHBOURHOODS, Lake
 from geoevents.sources import boundaries as B
 
 _LAKES: dict[tuple[int, str], Lake] = {}

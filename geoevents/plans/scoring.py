@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from geoevents.functions.schema import flat_schema
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from geoevents.operators import clean as C
 from geoevents.operators import scores as SC
