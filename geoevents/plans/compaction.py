@@ -18,5 +18,7 @@ def compact_curated(lake: Lake, dataset: str) -> DataFrame:
     spec = SPECS[dataset]
     rows = lake.curated(dataset)
     root = f"{lake.root}/curated/{dataset}_compacted"
-    path = write_version(rows.repartition("year", "month"), root, ["year", "month"])
+    # rebalance keeps each month in few files while letting an oversized month
+    # be split into advisory-size pieces instead of landing in one task
+    path = write_version(rows.hint("rebalance", "year", "month"), root, ["year", "month"])
     return read_monthly(lake.spark, path, C.curated_schema(spec))

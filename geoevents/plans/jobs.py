@@ -9,6 +9,8 @@ as read back.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,16 @@ from geoevents.plans.lake import BOROUGHS, BOROUGHS_NEXT, NEIGHBOURHOODS, Lake
 from geoevents.sources import boundaries as B
 
 _LAKES: dict[tuple[int, str], Lake] = {}
+_LAKES_LOCK = threading.Lock()
 
 
 def lake(spark: SparkSession, tables_dir: str) -> Lake:
     """The lake of a landed folder, shared by the jobs of one session."""
     key = (id(spark), tables_dir.rstrip("/"))
-    if key not in _LAKES:
-        _LAKES[key] = Lake(spark, tables_dir)
-    return _LAKES[key]
+    with _LAKES_LOCK:
+        if key not in _LAKES:
+            _LAKES[key] = Lake(spark, tables_dir)
+        return _LAKES[key]
 
 
 # cleaning -------------------------------------------------------------------

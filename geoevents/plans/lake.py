@@ -10,6 +10,7 @@ rebuilds from the landed data.
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from geoevents.functions.schema import flat_schema
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,8 @@ class Lake:
             root = f"{work_dir(spark)}/lake-{tag}"
         self.root = root
         self._indexes: dict[tuple[str, float], S.AreaIndex] = {}
+        # stages are built one at a time when jobs run from several threads
+        self._lock = threading.RLock()
 
     # landed tables
     def raw(self, name: str) -> DataFrame:
@@ -66,15 +69,17 @@ class Lake:
         """Clean one landed dataset into the curated zone; returns rows written."""
         spec = SPECS[dataset]
         out = self.curated_path(dataset)
-        rows = write_monthly(C.clean(self.raw(RAW_TABLES[dataset]), spec), out)
+        with self._lock:
+            rows = write_monthly(C.clean(self.raw(RAW_TABLES[dataset]), spec), out)
         append_metrics(self.spark, f"{self.root}/curated/_metrics/{dataset}",
                        {"dataset": dataset, "row_count": rows}, "dataset string, row_count bigint")
         return rows
 
     def curated(self, dataset: str, first_month=None, last_month=None) -> DataFrame:
         path = self.curated_path(dataset)
-        if not committed(self.spark, path):
-            self.build_curated(dataset)
+        with self._lock:
+            if not committed(self.spark, path):
+                self.build_curated(dataset)
         schema = C.curated_schema(SPECS[dataset])
         return read_monthly(self.spark, path, schema, first_month, last_month).select(
             *schema.fieldNames())
@@ -86,12 +91,13 @@ class Lake:
     def all_areas(self) -> DataFrame:
         """Area table of every boundary file, checked to hold polygons."""
         path = self.areas_path()
-        if not committed(self.spark, path):
-            boundaries = self.raw("boundary_files")
-            areas = B.load_area_boundaries(boundaries)
-            areas.write.mode("overwrite").parquet(path)
-            written = self.spark.read.parquet(path)
-            B.check_polygons(written, boundaries)
+        with self._lock:
+            if not committed(self.spark, path):
+                boundaries = self.raw("boundary_files")
+                areas = B.load_area_boundaries(boundaries)
+                areas.write.mode("overwrite").parquet(path)
+                written = self.spark.read.parquet(path)
+                B.check_polygons(written, boundaries)
         return self.spark.read.parquet(path)
 
     def areas(self, file_name: str = BOROUGHS) -> DataFrame:
@@ -99,6 +105,10 @@ class Lake:
 
     def index(self, file_name: str = BOROUGHS, band: float = S.DEFAULT_BAND) -> S.AreaIndex:
         key = (file_name, band)
+        with self._lock:
+            return self._index(key, file_name, band)
+
+    def _index(self, key, file_name: str, band: float) -> S.AreaIndex:
         if key not in self._indexes:
             path = f"{self.root}/ref/index/{hashlib.sha1(file_name.encode()).hexdigest()[:10]}-{band}"
             areas = self.areas(file_name)
@@ -116,7 +126,8 @@ class Lake:
 
     def build_tagged(self, dataset: str) -> int:
         tagged = S.tag_areas(self.curated(dataset), self.index(BOROUGHS))
-        rows = write_monthly(tagged, self.tagged_path(dataset))
+        with self._lock:
+            rows = write_monthly(tagged, self.tagged_path(dataset))
         append_metrics(self.spark, f"{self.root}/curated/_metrics/{dataset}_areas",
                        {"source": self.curated_path(dataset), "rows_joined": rows},
                        "source string, rows_joined bigint")
@@ -124,8 +135,9 @@ class Lake:
 
     def tagged(self, dataset: str) -> DataFrame:
         path = self.tagged_path(dataset)
-        if not committed(self.spark, path):
-            self.build_tagged(dataset)
+        with self._lock:
+            if not committed(self.spark, path):
+                self.build_tagged(dataset)
         schema = tagged_schema(SPECS[dataset])
         return read_monthly(self.spark, path, schema).select(*schema.fieldNames())
 
