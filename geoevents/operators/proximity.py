@@ -86,9 +86,10 @@ def near_repeat_pairs(crime: DataFrame, days: int = 14, metres: float = 200.0,
 
     Identical (category, date, position) rows are first merged with a
     weight, so repeated rows add w*(w-1)/2 pairs without being paired one by
-    one.  Every point probes the 27 neighbouring space-time cells of a grid
-    slightly coarser than the thresholds; each unordered pair is counted
-    once by ordering its ends.
+    one.  On a space-time grid slightly coarser than the thresholds, every
+    point probes its own cell and the 13 neighbour cells in the forward half
+    of its 26 neighbours; a pair in two cells is then met exactly once, and
+    a pair inside one cell once by ordering its ends.
     """
     pts = (crime.where(F.col("categorie").isNotNull())
            .groupBy("categorie", "event_date", "lat", "lon").agg(F.count(F.lit(1)).alias("w"))
@@ -98,14 +99,18 @@ def near_repeat_pairs(crime: DataFrame, days: int = 14, metres: float = 200.0,
     st = days + 1
     keyed = pts.withColumns({"cx": _cell(F.col("lon"), sx), "cy": _cell(F.col("lat"), sy),
                              "ct": F.floor(F.col("d") / st)})
-    offs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"))
-                     for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
+    forward = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)
+               if (k, j, i) >= (0, 0, 0)]
+    offs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"),
+                              F.lit((i, j, k) == (0, 0, 0)).alias("same"))
+                     for i, j, k in forward])
     probe = keyed.select(
         "categorie", F.col("d").alias("da"), F.col("lat").alias("lata"),
         F.col("lon").alias("lona"), F.col("w").alias("wa"), "event_date",
         F.explode(offs).alias("o"), "cx", "cy", "ct").select(
         "*", (F.col("cx") + F.col("o.i")).alias("kx"), (F.col("cy") + F.col("o.j")).alias("ky"),
-        (F.col("ct") + F.col("o.k")).alias("kt")).drop("o", "cx", "cy", "ct")
+        (F.col("ct") + F.col("o.k")).alias("kt"), F.col("o.same").alias("same")
+    ).drop("o", "cx", "cy", "ct")
     build = keyed.select("categorie", F.col("d").alias("db"), F.col("lat").alias("latb"),
                          F.col("lon").alias("lonb"), F.col("w").alias("wb"),
                          F.col("cx").alias("kx"), F.col("cy").alias("ky"), F.col("ct").alias("kt"))
@@ -113,7 +118,7 @@ def near_repeat_pairs(crime: DataFrame, days: int = 14, metres: float = 200.0,
     dx = (F.col("lonb") - F.col("lona")) * m_per_deg_lon
     dy = (F.col("latb") - F.col("lata")) * m_per_deg_lat
     a_first = F.struct("da", "lata", "lona") < F.struct("db", "latb", "lonb")
-    cross = j.where(a_first & (F.abs(F.col("db") - F.col("da")) <= days)
+    cross = j.where((~F.col("same") | a_first) & (F.abs(F.col("db") - F.col("da")) <= days)
                     & (F.sqrt(dx * dx + dy * dy) <= metres))
     cross_pairs = cross.select("categorie", F.least("da", "db").alias("dmin"),
                                (F.col("wa") * F.col("wb")).alias("n"))
