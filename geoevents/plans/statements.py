@@ -586,3 +586,46 @@ landed AS (SELECT pull_id, count(DISTINCT record_id) AS landed_records FROM per
 SELECT last.pull_id, resource_id, resume_offset, CAST(request_limit AS INT) AS request_limit,
        coalesce(landed_records, 0) AS landed_records
 FROM last LEFT JOIN landed USING (pull_id) WHERE NOT last.good"""
+
+AREA_GEOMETRY_PROFILE = """
+WITH feats AS (
+  SELECT file_name, unnest(fs) AS feat, generate_subscripts(fs, 1) - 1 AS position
+  FROM (SELECT file_name, CAST(json_extract(body, '$.features') AS JSON[]) AS fs FROM boundary_files)),
+g AS (SELECT file_name, CAST(position AS BIGINT) AS position,
+             json_extract_string(feat, '$.geometry.type') AS gt,
+             json_extract(feat, '$.geometry') AS geom,
+             json_extract(feat, '$.geometry.coordinates') AS c FROM feats),
+p AS (SELECT *, CASE gt WHEN 'Polygon' THEN [CAST(c AS DOUBLE[][][])]
+                        WHEN 'MultiPolygon' THEN CAST(c AS DOUBLE[][][][]) END AS parts FROM g)
+SELECT file_name, position, gt AS geometry_type,
+  CAST(coalesce(len(parts), 0) AS INT) AS parts,
+  CAST(coalesce(list_sum(list_transform(parts, lambda q: len(q))), 0) AS INT) AS rings,
+  CAST(coalesce(list_sum(list_transform(parts, lambda q: list_sum(list_transform(q,
+       lambda r: CASE WHEN r[1] <> r[len(r)] THEN 1 ELSE 0 END)))), 0) AS INT) AS unclosed_rings,
+  CAST(coalesce(list_max(list_transform(flatten(flatten(parts)), lambda x: len(x))),
+                CASE WHEN gt = 'Point' THEN json_array_length(c) END, 0) AS INT) AS max_ordinates,
+  CASE WHEN gt IN ('Polygon', 'MultiPolygon') THEN 'ok'
+       WHEN geom IS NULL OR json_type(geom) = 'NULL' OR gt IS NULL THEN 'no_geometry'
+       ELSE 'unsupported_type' END AS status
+FROM p"""
+
+AREA_EVENT_DENSITY = f"""
+WITH c AS ({CRIME_WITH_AREAS}),
+{AREAS_CTE},
+ring_area AS (
+  SELECT file_name, ordinal, part, ring,
+         abs(list_sum(list_transform(range(len(pts)), lambda i:
+             pts[i + 1][1] * pts[((i + 1) % len(pts)) + 1][2]
+             - pts[((i + 1) % len(pts)) + 1][1] * pts[i + 1][2]))) / 2.0 AS a
+  FROM (SELECT file_name, ordinal, part, unnest(rings) AS pts, generate_subscripts(rings, 1) - 1 AS ring
+        FROM (SELECT file_name, ordinal, unnest(parts) AS rings, generate_subscripts(parts, 1) - 1 AS part
+              FROM areas WHERE file_name = 'ref/boroughs.geojson'))),
+part_area AS (SELECT ordinal, part, sum(CASE WHEN ring = 0 THEN a ELSE 0 END)
+                     - coalesce(sum(CASE WHEN ring > 0 THEN a END), 0) AS a
+              FROM ring_area GROUP BY ALL),
+area AS (SELECT ordinal, sum(a) AS area_sq_deg FROM part_area GROUP BY ordinal),
+counts AS (SELECT borough_code, count(*) AS crimes FROM c WHERE borough_code IS NOT NULL GROUP BY ALL)
+SELECT a.ordinal, a.borough_code, area.area_sq_deg, coalesce(counts.crimes, 0) AS crimes,
+       coalesce(counts.crimes, 0) / area.area_sq_deg AS density
+FROM areas a JOIN area USING (ordinal) LEFT JOIN counts USING (borough_code)
+WHERE a.file_name = 'ref/boroughs.geojson' AND a.borough_code IS NOT NULL"""

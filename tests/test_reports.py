@@ -38,6 +38,8 @@ CASES = [
     ("boundary_change_impact", Q.BOUNDARY_CHANGE_IMPACT),
     ("area_catalog", Q.AREA_CATALOG),
     ("near_repeat_crime_pairs", Q.NEAR_REPEAT_CRIME_PAIRS),
+    ("area_geometry_profile", Q.AREA_GEOMETRY_PROFILE),
+    ("area_event_density", Q.AREA_EVENT_DENSITY),
 ]
 
 
