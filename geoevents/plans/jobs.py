@@ -95,26 +95,31 @@ def _scores(spark, tables_dir) -> DataFrame:
 
 
 def latest_score_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each borough's most recent monthly score, as the served list of areas shows it."""
     return SC.latest_per_area(_scores(spark, tables_dir))
 
 
 def area_score_history(spark: SparkSession, tables_dir: str, area_id: str = "1",
                        first: str = "2019-01", last: str = "2020-12") -> DataFrame:
+    """One borough's scores between two months, in month order, as one served object."""
     return SC.history(_scores(spark, tables_dir), area_id, first, last)
 
 
 def upsert_area_scores(spark: SparkSession, tables_dir: str,
                        cutoff: str = "2024-01-01", from_period: str = "2023-01") -> DataFrame:
+    """Merge a rescoring of recent months into an older served score table, keyed by area and month."""
     from geoevents.plans.scoring import upsert_scores_job
     return upsert_scores_job(lake(spark, tables_dir), cutoff, from_period)
 
 
 def score_run_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lineage record of the scoring run whose rows the served table holds."""
     from geoevents.plans.scoring import run_table
     return run_table(lake(spark, tables_dir))
 
 
 def export_served_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Served scores written as JSON lines per month for maps and dashboards, read back."""
     from geoevents.plans.scoring import export_json, read_export
     lk = lake(spark, tables_dir)
     path = export_json(lk, _scores(spark, tables_dir))
@@ -122,38 +127,46 @@ def export_served_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def area_score_colour_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a borough's safety colour changed from its previous month, for alerts."""
     return SC.colour_changes(_scores(spark, tables_dir))
 
 
 def rescore_period_backfill(spark: SparkSession, tables_dir: str, first: str = "2020-01",
                             last: str = "2020-12", before: str = "2022-01-01") -> DataFrame:
+    """Recompute one range of months after late data or a boundary change, keeping other months."""
     from geoevents.plans.scoring import backfill_job
     return backfill_job(lake(spark, tables_dir), first, last, before)
 
 
 def area_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each borough's yearly crimes against the year before."""
     return SC.year_over_year(_counts(spark, tables_dir))
 
 
 def area_rolling_12_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crimes and collisions over the twelve months ending at each month, smoothing seasons."""
     return SC.rolling_12_month(_counts(spark, tables_dir))
 
 
 def area_monthly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boroughs ranked within each month by combined crime and collision load."""
     return SC.monthly_rank(_counts(spark, tables_dir))
 
 
 # area tables ----------------------------------------------------------------
 
 def area_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every area of every boundary file with id, name, parent, source and size, for lookups."""
     return B.area_catalog(lake(spark, tables_dir).all_areas())
 
 
 def area_geometry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation of every boundary feature: type, rings, unclosed rings, ordinates, loader status."""
     return B.geometry_profile(lake(spark, tables_dir).raw("boundary_files"))
 
 
 def point_area_all_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every borough containing each curated crime, exposing overlaps that first-match tagging hides."""
     lk = lake(spark, tables_dir)
     pts = lk.curated("crime").select("event_date", "pdq", "lat", "lon", "categorie")
     return S.all_matches(pts, lk.index(BOROUGHS)).select(
@@ -162,6 +175,7 @@ def point_area_all_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def neighbourhood_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crimes per neighbourhood and month, counting a point in every neighbourhood holding it."""
     from geoevents.operators import analytics as A
     lk = lake(spark, tables_dir)
     pts = lk.curated("crime").select("event_date", "lat", "lon")
@@ -169,6 +183,7 @@ def neighbourhood_month_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def boundary_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated events whose borough differs between the current and the next boundary release."""
     from geoevents.operators import analytics as A
     lk = lake(spark, tables_dir)
     old, new = lk.index(BOROUGHS), lk.index(BOROUGHS_NEXT)
@@ -177,6 +192,7 @@ def boundary_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def area_event_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crimes per square degree of each borough, to compare areas of different size."""
     from geoevents.operators import analytics as A
     lk = lake(spark, tables_dir)
     return A.area_density(lk.areas(BOROUGHS), lk.tagged("crime"))
@@ -185,53 +201,63 @@ def area_event_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 # reports over tagged tables ---------------------------------------------------
 
 def grid_cell_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crimes and collisions per 0.0025-degree grid cell and month, the hotspot map layer."""
     from geoevents.operators import analytics as A
     lk = lake(spark, tables_dir)
     return A.grid_cell_month_counts(lk.tagged("crime"), lk.tagged("accidents"))
 
 
 def top_hotspot_cells_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each borough's five grid cells with the most crimes, for patrol targeting."""
     from geoevents.operators import analytics as A
     return A.top_cells_per_area(lake(spark, tables_dir).tagged("crime"))
 
 
 def area_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each borough's crimes by offence category with the category's share."""
     from geoevents.operators import analytics as A
     return A.area_category_mix(lake(spark, tables_dir).tagged("crime"))
 
 
 def accident_severity_by_area_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collisions per borough, year and severity, for yearly road-safety reporting."""
     from geoevents.operators import analytics as A
     return A.severity_by_area_year(lake(spark, tables_dir).tagged("accidents"))
 
 
 def district_shift_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each police district's crimes by shift with the shift's share."""
     from geoevents.operators import analytics as A
     return A.district_shift_profile(lake(spark, tables_dir).curated("crime"))
 
 
 def district_area_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crimes per (police district, borough) and the borough holding most of a district's crimes."""
     from geoevents.operators import analytics as A
     return A.district_area_crosswalk(lake(spark, tables_dir).tagged("crime"))
 
 
 def unassigned_events_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events outside every borough per grid cell, to find gaps in the boundary file."""
     from geoevents.operators import analytics as A
     lk = lake(spark, tables_dir)
     return A.unassigned_by_cell(lk.tagged("crime"), lk.tagged("accidents"))
 
 
 def grid_pyramid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crime counts on three nested grid sizes with per-size totals, for map zoom levels."""
     from geoevents.operators import analytics as A
     return A.grid_pyramid(lake(spark, tables_dir).tagged("crime"))
 
 
 def severe_collision_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty grid cells with the most serious or fatal collisions, for road-safety works."""
     from geoevents.operators import analytics as A
     return A.severe_cells(lake(spark, tables_dir).tagged("accidents"))
 
 
 def conform_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tagged crimes and collisions conformed into one served event table with stable ids."""
     from geoevents.operators import analytics as A
     lk = lake(spark, tables_dir)
     return A.conform_events(lk.tagged("crime"), lk.tagged("accidents"))
@@ -240,21 +266,25 @@ def conform_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 # landed-record views ----------------------------------------------------------
 
 def current_crime_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of every crime record: its latest landed version and version count."""
     from geoevents.operators import records as R
     return R.current_records(lake(spark, tables_dir).raw("crime_reports"), "_id")
 
 
 def current_accident_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of every collision: its latest landed version and version count."""
     from geoevents.operators import records as R
     return R.current_records(lake(spark, tables_dir).raw("accident_reports"), "NO_SEQ_COLL")
 
 
 def snapshot_delta_crime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each landed crime snapshot changes: new, re-sent unchanged and changed records."""
     from geoevents.operators import records as R
     return R.snapshot_delta(lake(spark, tables_dir).raw("crime_reports"), "_id", R.CRIME_CONTENT)
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late records land after the event, per dataset and event month, to size reprocessing."""
     from geoevents.operators import records as R
     lk = lake(spark, tables_dir)
     return (R.late_arrival_profile(R.first_landings(lk.raw("crime_reports"), "_id", "DATE"), "crime")
@@ -264,6 +294,7 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coordinate_quality_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinate quality classes of every landed row per dataset and snapshot."""
     from geoevents.operators import records as R
     lk = lake(spark, tables_dir)
     return (R.coordinate_quality(lk.raw("crime_reports"), "LATITUDE", "LONGITUDE", "crime")
@@ -272,37 +303,44 @@ def coordinate_quality_by_snapshot(spark: SparkSession, tables_dir: str) -> Data
 
 
 def jurisdiction_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every county label in collision reports with its row count and whether cleaning keeps it."""
     from geoevents.operators import records as R
     return R.jurisdiction_labels(lake(spark, tables_dir).raw("accident_reports"))
 
 
 def victim_count_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collision snapshot, whether total victims equal killed plus hurt."""
     from geoevents.operators import records as R
     return R.victim_consistency(lake(spark, tables_dir).raw("accident_reports"))
 
 
 def dedup_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dedup keys of curated crime that merged rows with different shifts."""
     from geoevents.operators import records as R
     parsed = C.parse_rows(lake(spark, tables_dir).raw("crime_reports"), C.CRIME)
     return R.dedup_collisions(C.kept_rows(parsed, C.CRIME), list(C.CRIME.key), "quart")
 
 
 def quarantine_rejected_crime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw crime rows that cleaning rejects, each with the first rule it fails (written beside the table)."""
     from geoevents.plans.quarantine import quarantine_job
     return quarantine_job(lake(spark, tables_dir), "crime")
 
 
 def quarantine_rejected_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw collision rows that cleaning rejects, each with the first rule it fails."""
     from geoevents.plans.quarantine import quarantine_job
     return quarantine_job(lake(spark, tables_dir), "accidents")
 
 
 def street_collision_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty streets with the most collisions in the county, with their injury collisions."""
     from geoevents.operators import analytics as A
     return A.street_ranking(current_accident_records(spark, tables_dir))
 
 
 def hour_weekday_collision_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collisions and injuries by weekday and hour, for enforcement and signal timing."""
     from geoevents.operators import analytics as A
     return A.hour_weekday_profile(current_accident_records(spark, tables_dir))
 
@@ -314,37 +352,44 @@ def _replies(spark, tables_dir):
 
 
 def ingest_portal_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every recorded portal pull as raw NDJSON snapshots; one row per pull and record."""
     from geoevents.plans.ingest import land_pulls
     return land_pulls(lake(spark, tables_dir))
 
 
 def resolve_fallback_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each portal resource, paging or file download, and the landed file name."""
     from geoevents.sources import portal as P
     lk = lake(spark, tables_dir)
     return P.resolve_downloads(lk.raw("portal_resources"), lk.raw("portal_replies"))
 
 
 def portal_pull_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per portal pull: requests, failures, repeated and short pages, skipped rows, completion."""
     from geoevents.sources import portal as P
     return P.pull_audit(_replies(spark, tables_dir))
 
 
 def scan_reply_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Envelope of every recorded portal reply, marking bodies that are not one JSON object."""
     from geoevents.sources import portal as P
     return P.reply_documents(_replies(spark, tables_dir))
 
 
 def portal_filtered_pull_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether filtered pulls returned only records matching their filters."""
     from geoevents.sources import portal as P
     return P.filtered_pull_check(_replies(spark, tables_dir))
 
 
 def normalize_field_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw record field names with their normalised names and collisions after normalisation."""
     from geoevents.sources import portal as P
     return P.field_names(_replies(spark, tables_dir))
 
 
 def resume_portal_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each stopped portal pull should resume and how many records it already landed."""
     from geoevents.sources import portal as P
     return P.resume_points(_replies(spark, tables_dir))
 
@@ -353,10 +398,12 @@ def resume_portal_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_curated_month_range(spark: SparkSession, tables_dir: str, first: str = "2019-03",
                              last: str = "2020-06") -> DataFrame:
+    """The curated crime table read back for an inclusive month range, reading only those folders."""
     return lake(spark, tables_dir).curated("crime", first, last)
 
 
 def curated_partition_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated crime table rewritten into few files per month as a new version."""
     from geoevents.plans.compaction import compact_curated
     return compact_curated(lake(spark, tables_dir), "crime")
 
@@ -364,6 +411,7 @@ def curated_partition_compaction(spark: SparkSession, tables_dir: str) -> DataFr
 # proximity, clusters and the map layer ------------------------------------------
 
 def nearest_area_for_unassigned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For crimes in no borough, the nearest borough boundary and its distance."""
     from geoevents.operators import proximity as X
     lk = lake(spark, tables_dir)
     key = ["event_date", "pdq", "lat", "lon", "categorie"]
@@ -377,11 +425,13 @@ def nearest_area_for_unassigned(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def near_repeat_crime_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Same-offence crime pairs close in space and time, per category and year."""
     from geoevents.operators import proximity as X
     return X.near_repeat_pairs(lake(spark, tables_dir).curated("crime"))
 
 
 def hotspot_cell_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot grid cells grouped into connected hotspot regions."""
     from geoevents.operators import proximity as X
     cells = (lake(spark, tables_dir).tagged("crime")
              .groupBy("bin_id", "bin_x", "bin_y").agg(F.count(F.lit(1)).alias("crimes")))
@@ -395,6 +445,7 @@ def area_adjacency_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def served_area_geojson_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Borough geometry with latest score and colour as GeoJSON features; writes the layer file."""
     from geoevents.operators import served as V
     lk = lake(spark, tables_dir)
     feats = V.geojson_features(lk.areas(BOROUGHS), SC.latest_per_area(_scores(spark, tables_dir)))
@@ -405,6 +456,7 @@ def served_area_geojson_layer(spark: SparkSession, tables_dir: str) -> DataFrame
 # estimates, samples and models ------------------------------------------------------
 
 def approx_distinct_records_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct records landed per dataset and landing month."""
     from geoevents.operators import estimates as E
     lk = lake(spark, tables_dir)
     return (E.approx_distinct_per_month(lk.raw("crime_reports"), "_id", "crime")
@@ -413,6 +465,7 @@ def approx_distinct_records_per_month(spark: SparkSession, tables_dir: str) -> D
 
 
 def approx_landing_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile landing delay per dataset."""
     from geoevents.operators import estimates as E
     from geoevents.operators import records as R
     lk = lake(spark, tables_dir)
@@ -423,12 +476,14 @@ def approx_landing_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def approx_top_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty grid cells with the most crimes."""
     from geoevents.operators import estimates as E
     return E.top_cells(lake(spark, tables_dir).tagged("crime"))
 
 
 def stratified_event_sample(spark: SparkSession, tables_dir: str, rate: float = 0.1,
                             seed: int = 42) -> DataFrame:
+    """Reproducible tenth of tagged crimes per borough and month, for review and quick dashboards."""
     from geoevents.operators import estimates as E
     t = lake(spark, tables_dir).tagged("crime").withColumn(
         "period", F.date_format("event_date", "yyyy-MM"))
@@ -438,11 +493,13 @@ def stratified_event_sample(spark: SparkSession, tables_dir: str, rate: float =
 
 
 def kmeans_hotspot_centres(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Twenty k-means hotspot centres over curated crime positions."""
     from geoevents.operators import estimates as E
     return E.kmeans_centres(lake(spark, tables_dir).curated("crime").select("lon", "lat"), k)
 
 
 def collision_severity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that a collision injures someone, learned on years to 2022, scored on 2023-2024."""
     from geoevents.operators import estimates as E
     rows = E.collision_features(current_accident_records(spark, tables_dir))
     return E.severity_classifier(rows)
