@@ -63,5 +63,6 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder path under the working folder."""
+    """A new, unused folder path under the working folder (session settings applied)."""
+    prepare(spark)
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

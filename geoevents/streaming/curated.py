@@ -87,7 +87,12 @@ def start_clean_stream(spark: SparkSession, source: str, raw_schema: T.StructTyp
     cols = [f.name for f in raw_schema.fields]
 
     def each(batch, batch_id):
-        merge_batch(batch, batch_id, spec, store, quarantine, cols, counts, index)
+        # the batch is read once and used for the merge and the quarantine
+        batch = batch.persist()
+        try:
+            merge_batch(batch, batch_id, spec, store, quarantine, cols, counts, index)
+        finally:
+            batch.unpersist()
 
     w = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
