@@ -30,6 +30,8 @@ DEFAULT_BAND = 0.0002
 # Largest number of (band, edge) entries the index may hold and still be
 # broadcast to every executor; each entry is about 60 bytes.
 BROADCAST_MAX_ENTRIES = 2_000_000
+# Largest number of areas whose (ordinal, code, name) table is broadcast.
+DIMENSION_BROADCAST_MAX = 1_000_000
 
 
 def area_edges(areas: DataFrame) -> DataFrame:
@@ -144,7 +146,7 @@ def with_containing(points: DataFrame, index: AreaIndex, lon: str = "lon", lat:
 
 def _dimension(index: AreaIndex) -> DataFrame:
     dim = index.areas
-    return F.broadcast(dim) if index.area_count <= 1_000_000 else dim
+    return F.broadcast(dim) if index.area_count <= DIMENSION_BROADCAST_MAX else dim
 
 
 def tag_first_area(points: DataFrame, index: AreaIndex, lon: str = "lon", lat: str = "lat"

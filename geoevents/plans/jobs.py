@@ -418,9 +418,12 @@ def nearest_area_for_unassigned(spark: SparkSession, tables_dir: str) -> DataFra
     pts = S.with_containing(lk.curated("crime").select(*key), lk.index(BOROUGHS), out="__o")
     outside = pts.where(F.size("__o") == 0).drop("__o")
     near = X.nearest_edges(outside, lk.areas(BOROUGHS))
-    dim = lk.areas(BOROUGHS).select(F.col("ordinal").alias("nearest_ordinal"),
-                                    F.col("borough_code").alias("nearest_code"))
-    return near.join(F.broadcast(dim), "nearest_ordinal", "left").select(
+    idx = lk.index(BOROUGHS)
+    dim = idx.areas.select(F.col("ordinal").alias("nearest_ordinal"),
+                           F.col("borough_code").alias("nearest_code"))
+    if idx.area_count <= S.DIMENSION_BROADCAST_MAX:
+        dim = F.broadcast(dim)
+    return near.join(dim, "nearest_ordinal", "left").select(
         *key, "nearest_ordinal", "nearest_code", "distance_deg")
 
 
