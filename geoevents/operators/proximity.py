@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from geoevents.functions.geometry import finite, segment_distance
 from geoevents.operators.spatial import area_edges
 
-# Search levels of the nearest-edge query: cell sizes in degrees.  The last
-# level's 3x3 neighbourhood spans 90 degrees, wider than any city boundary
-# file, so every point resolves there.
-NEAREST_LEVELS = (0.01, 0.1, 30.0)
+# Search levels of the nearest-edge query: cell sizes in degrees.  Points
+# that no level settles go to a final pass against every edge.
+NEAREST_LEVELS = (0.004, 0.02, 0.1)
+# The final pass compares each remaining point with one row holding every
+# edge of the boundary file.  Up to this many edges that row is broadcast;
+# above it, the row is copied into FINAL_PASS_SALTS buckets and the points
+# are spread over them by a hash of their position.
+ALL_EDGES_BROADCAST_MAX = 2_000_000
+FINAL_PASS_SALTS = 64
 
 
 def _cell(v: Column, size: float) -> Column:
@@ -40,6 +45,30 @@ def _edge_cells(edges: DataFrame, size: float) -> DataFrame:
     return filed.groupBy("cx", "cy").agg(F.collect_list("e").alias("edges"))
 
 
+def _nearest_in(edges_col: str, lon: str, lat: str) -> Column:
+    px, py = F.col(lon), F.col(lat)
+    return F.array_min(F.transform(edges_col, lambda e: F.struct(
+        segment_distance(px, py, e["x1"], e["y1"], e["x2"], e["y2"]).alias("d"),
+        e["o"].alias("o"))))
+
+
+def _all_edges_pass(pending: DataFrame, edges: DataFrame, lon: str, lat: str) -> DataFrame:
+    """Nearest edge of each point against one row holding every finite edge."""
+    e = edges.where(finite(F.col("x1")) & finite(F.col("y1")) & finite(F.col("x2"))
+                    & finite(F.col("y2")))
+    count = e.count()
+    salts = 1 if count <= ALL_EDGES_BROADCAST_MAX else FINAL_PASS_SALTS
+    row = e.agg(F.collect_list(F.struct(F.col("ordinal").alias("o"), "x1", "y1", "x2", "y2"))
+                .alias("edges"))
+    copies = row.select(F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("__s"), "edges")
+    if salts == 1:
+        copies = F.broadcast(copies)
+    keyed = pending.withColumn("__s", F.pmod(F.xxhash64(F.col(lon), F.col(lat)), F.lit(salts)))
+    best = keyed.join(copies, "__s", "left").withColumn("__best", _nearest_in("edges", lon, lat))
+    return best.withColumns({"nearest_ordinal": F.col("__best.o"),
+                             "distance_deg": F.col("__best.d")}).drop("__best", "__s", "edges")
+
+
 def nearest_edges(points: DataFrame, areas: DataFrame, lon: str = "lon", lat: str = "lat",
                   levels=NEAREST_LEVELS) -> DataFrame:
     """Add nearest_ordinal and distance_deg: the closest ring edge of any area.
@@ -48,31 +77,36 @@ def nearest_edges(points: DataFrame, areas: DataFrame, lon: str = "lon", lat: st
     touch, so a point's own cell row holds every edge within one cell of
     it.  When the best distance found is within the distance from the point
     to the edge of that neighbourhood it is exact; other points go on to a
-    coarser level.  Ties go to the lowest ordinal.
+    coarser level, and points no level settles are compared with every edge.
+    Ties go to the lowest ordinal.  The search stops as soon as no point is
+    pending (a cheap check on the checkpointed rows), so coarse levels cost
+    nothing when fine ones suffice.  A point with no finite edge at all gets
+    nulls.
     """
     edges = area_edges(areas).checkpoint()
     pending = points.checkpoint()
     done = []
-    for i, size in enumerate(levels):
+    for size in levels:
         cells = _edge_cells(edges, size)
         keyed = pending.withColumns({"__cx": _cell(F.col(lon), size),
                                      "__cy": _cell(F.col(lat), size)})
         joined = keyed.join(cells.withColumnRenamed("cx", "__cx").withColumnRenamed("cy", "__cy"),
                             ["__cx", "__cy"], "left")
         px, py = F.col(lon), F.col(lat)
-        best = F.array_min(F.transform("edges", lambda e: F.struct(
-            segment_distance(px, py, e["x1"], e["y1"], e["x2"], e["y2"]).alias("d"),
-            e["o"].alias("o"))))
         bound = F.least(px - (F.col("__cx") - 1) * size, (F.col("__cx") + 2) * size - px,
                         py - (F.col("__cy") - 1) * size, (F.col("__cy") + 2) * size - py)
-        scored = joined.withColumn("__best", best).drop("edges")
-        last = i == len(levels) - 1
-        ok = F.col("__best").isNotNull() & ((F.col("__best.d") < bound) | F.lit(last))
+        scored = joined.withColumn("__best", _nearest_in("edges", lon, lat)).drop("edges")
+        ok = F.col("__best").isNotNull() & (F.col("__best.d") < bound)
         scored = scored.withColumn("__ok", ok).checkpoint()
         done.append(scored.where("__ok").withColumns({
             "nearest_ordinal": F.col("__best.o"), "distance_deg": F.col("__best.d")})
             .drop("__best", "__cx", "__cy", "__ok"))
         pending = scored.where(~F.col("__ok")).drop("__best", "__cx", "__cy", "__ok")
+        if pending.isEmpty():
+            pending = None
+            break
+    if pending is not None:
+        done.append(_all_edges_pass(pending, edges, lon, lat))
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from geoevents.functions.geometry import grid_columns
 from geoevents.functions.names import normalize_columns, normalize_name
 from geoevents.functions.parsing import parse_event_date, parse_number
 from geoevents.operators import clean as C
+from geoevents.operators import proximity as X
 from geoevents.operators import spatial as S
 from geoevents.sources import boundaries as B
 
@@ -137,6 +139,48 @@ def test_containment_rules(spark, toy_areas, band):
     assert got == {(x, y): c for x, y, c in POINTS}
 
 
+def _brute_nearest(x, y):
+    """Distance from (x, y) to every ring edge of FEATURES, closing edges included."""
+    best = None
+    ordinal = 0
+    for pos, feat in enumerate(FEATURES):
+        geom = feat["geometry"]
+        if not geom or geom["type"] not in ("Polygon", "MultiPolygon"):
+            continue
+        polys = [geom["coordinates"]] if geom["type"] == "Polygon" else geom["coordinates"]
+        for rings in polys:
+            for ring in rings:
+                for i, (x1, y1) in enumerate(ring):
+                    x2, y2 = ring[(i + 1) % len(ring)]
+                    dx, dy = x2 - x1, y2 - y1
+                    n = dx * dx + dy * dy
+                    t = 0.0 if n == 0 else max(0.0, min(1.0, ((x - x1) * dx + (y - y1) * dy) / n))
+                    d = math.hypot(x - (x1 + t * dx), y - (y1 + t * dy))
+                    if best is None or (d, pos) < best:
+                        best = (d, pos)
+        ordinal += 1
+    return best
+
+
+# Points near an edge, inside a hole, far from every area, and one at equal
+# distance from two areas (8.0, 0.5), which goes to the lower ordinal.
+NEAR_POINTS = [(-0.1, 2.0), (1.5, 1.1), (8.0, 0.5), (20.0, 20.0), (-70.0, 60.0), (3.5, 2.0),
+               (10.5, 0.5), (5.9, -0.05)]
+
+
+@pytest.mark.parametrize("levels", [X.NEAREST_LEVELS, (0.5, 2.0, 30.0), (100.0,), ()])
+def test_nearest_edges_match_brute_force(spark, toy_areas, levels):
+    areas, _ = toy_areas
+    pts = spark.createDataFrame(NEAR_POINTS, "lon double, lat double")
+    got = {(r.lon, r.lat): (r.nearest_ordinal, r.distance_deg)
+           for r in X.nearest_edges(pts, areas, levels=levels).collect()}
+    assert len(got) == len(NEAR_POINTS)
+    for x, y in NEAR_POINTS:
+        d, o = _brute_nearest(x, y)
+        assert got[(x, y)][0] == o
+        assert got[(x, y)][1] == pytest.approx(d, abs=1e-9)
+
+
 def test_file_without_polygons_raises(spark):
     body = json.dumps({"type": "FeatureCollection", "features": FEATURES[3:]})
     files = spark.createDataFrame([("pins.geojson", dt.datetime(2024, 1, 1), body)],
@@ -151,3 +195,15 @@ def test_file_without_polygons_raises(spark):
 def test_grid_cells(spark, lon, lat, want):
     df = spark.createDataFrame([(lon, lat)], "lon double, lat double")
     assert df.select(grid_columns(F.col("lon"), F.col("lat"))["bin_id"]).first()[0] == want
+
+
+def test_nearest_edges_final_pass_without_broadcast(spark, toy_areas, monkeypatch):
+    areas, _ = toy_areas
+    monkeypatch.setattr(X, "ALL_EDGES_BROADCAST_MAX", 0)
+    pts = spark.createDataFrame(NEAR_POINTS, "lon double, lat double")
+    got = {(r.lon, r.lat): (r.nearest_ordinal, r.distance_deg)
+           for r in X.nearest_edges(pts, areas, levels=(0.5,)).collect()}
+    assert len(got) == len(NEAR_POINTS)
+    for x, y in NEAR_POINTS:
+        d, o = _brute_nearest(x, y)
+        assert got[(x, y)][0] == o and got[(x, y)][1] == pytest.approx(d, abs=1e-9)
