@@ -48,13 +48,15 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for intermediate tables and checkpoints.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach.  Only when the session has none (a local test
-    session) is a fresh local folder created and registered.
+    every executor can reach; a cluster session without one is an error.
+    Only a local-mode session without one gets a fresh local folder.
     """
     d = spark.conf.get(CHECKPOINT_CONF, None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         d = tempfile.mkdtemp(prefix="geoevents-")
         spark.conf.set(CHECKPOINT_CONF, d)
     if not spark.sparkContext.getCheckpointDir():
