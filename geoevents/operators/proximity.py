@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoevents.functions.geometry import finite, segment_distance
-from geoevents.operators.spatial import area_edges
+from geoevents.operators.spatial import area_edges, build_index, with_containing
 
 # Search levels of the nearest-edge query: cell sizes in degrees.  Points
 # that no level settles go to a final pass against every edge.
@@ -203,11 +203,15 @@ def _orient(ax, ay, bx, by, cx, cy):
     return F.signum((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
 
 
-def adjacency(areas: DataFrame, cell: float = 0.005) -> DataFrame:
+def adjacency(areas: DataFrame, cell: float = 0.005, index=None) -> DataFrame:
     """Pairs of areas whose boundaries cross or touch, or one holding the other's vertex.
 
     Edges are filed under the grid cells of their bounding boxes and only
-    edges sharing a cell are tested, with exact orientation tests.
+    edges sharing a cell are tested, with exact orientation tests.  When no
+    edges meet, a polygon part is either wholly inside another area or wholly
+    outside it, so the first vertex of every part is also located with the
+    band index (``index``, built from ``areas`` when not given); such
+    overlap-only pairs have ``touching_edges`` 0.
     """
     edges = area_edges(areas)
     filed = edges.select(
@@ -231,8 +235,23 @@ def adjacency(areas: DataFrame, cell: float = 0.005) -> DataFrame:
              & (F.greatest("y1a", "y2a") >= F.least("y1b", "y2b"))
              & (F.greatest("y1b", "y2b") >= F.least("y1a", "y2a")))
     meet = boxes & (o1 * o2 <= 0) & (o3 * o4 <= 0)
-    hits = (j.where(meet).select("ordinala", "ordinalb", "x1a", "y1a", "x1b", "y1b").distinct()
-            .groupBy("ordinala", "ordinalb").agg(F.count(F.lit(1)).alias("touching_edges")))
+    touching = (j.where(meet).select("ordinala", "ordinalb", "x1a", "y1a", "x1b", "y1b")
+                .distinct().groupBy("ordinala", "ordinalb")
+                .agg(F.count(F.lit(1)).alias("touching_edges")))
+    if index is None:
+        index = build_index(areas)
+    vertices = areas.select(F.col("ordinal").alias("__own"), F.explode(F.transform(
+        F.filter("geom", lambda rings: F.size(F.get(rings, 0)) > 0),
+        lambda rings: F.get(F.get(rings, 0), 0))).alias("v")).select(
+        "__own", F.col("v.x").alias("lon"), F.col("v.y").alias("lat"))
+    holders = (with_containing(vertices, index, out="__o")
+               .select("__own", F.explode("__o").alias("__other"))
+               .where(F.col("__other") != F.col("__own")))
+    overlaps = holders.select(F.least("__own", "__other").alias("ordinala"),
+                              F.greatest("__own", "__other").alias("ordinalb"),
+                              F.lit(0).cast("bigint").alias("touching_edges"))
+    hits = (touching.unionByName(overlaps).groupBy("ordinala", "ordinalb")
+            .agg(F.sum("touching_edges").alias("touching_edges")))
     dim = areas.select("ordinal", "borough_code")
     return (hits.join(dim.withColumnRenamed("ordinal", "ordinala")
                       .withColumnRenamed("borough_code", "code_a"), "ordinala")

@@ -442,9 +442,10 @@ def hotspot_cell_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def area_adjacency_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of boroughs whose boundaries cross or touch, with the touching edge count."""
+    """Pairs of boroughs whose boundaries cross, touch or overlap, with the touching edge count."""
     from geoevents.operators import proximity as X
-    return X.adjacency(lake(spark, tables_dir).areas(BOROUGHS))
+    lk = lake(spark, tables_dir)
+    return X.adjacency(lk.areas(BOROUGHS), index=lk.index(BOROUGHS))
 
 
 def served_area_geojson_layer(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -207,3 +207,35 @@ def test_nearest_edges_final_pass_without_broadcast(spark, toy_areas, monkeypatc
     for x, y in NEAR_POINTS:
         d, o = _brute_nearest(x, y)
         assert got[(x, y)][0] == o and got[(x, y)][1] == pytest.approx(d, abs=1e-9)
+
+
+# Made-up boundary file for adjacency: a large square, one square inside it
+# without touching, one sharing its right edge, a far square, a square with a
+# hole and a square inside that hole, and a multipolygon with one part inside
+# the large square.
+ADJACENT = [
+    [[_rect(0, 0, 10, 10)]],
+    [[_rect(2, 2, 3, 3)]],
+    [[_rect(10, 0, 12, 10)]],
+    [[_rect(20, 0, 21, 1)]],
+    [[_rect(30, 0, 40, 10), _rect(32, 2, 38, 8)]],
+    [[_rect(34, 4, 35, 5)]],
+    [[_rect(50, 0, 51, 1)], [_rect(5, 5, 6, 6)]],
+]
+
+
+def test_adjacency_pairs(spark):
+    from geoevents.operators import proximity as X
+    feats = [{"properties": {"code": f"P{i}"},
+              "geometry": {"type": "MultiPolygon", "coordinates": parts}}
+             for i, parts in enumerate(ADJACENT)]
+    body = json.dumps({"type": "FeatureCollection", "features": feats})
+    files = spark.createDataFrame([("adj.geojson", dt.datetime(2024, 1, 1), body)],
+                                  "file_name string, fetched_at timestamp, body string")
+    areas = B.load_area_boundaries(files)
+    got = {(r.ordinal_a, r.ordinal_b): (r.code_a, r.code_b, r.touching_edges)
+           for r in X.adjacency(areas).collect()}
+    assert set(got) == {(0, 1), (0, 2), (0, 6)}
+    assert got[(0, 1)] == ("P0", "P1", 0)
+    assert got[(0, 6)] == ("P0", "P6", 0)
+    assert got[(0, 2)][:2] == ("P0", "P2") and got[(0, 2)][2] > 0
