@@ -26,12 +26,17 @@ def features(boundaries: DataFrame) -> DataFrame:
 
     ``coords`` holds Polygon and MultiPolygon coordinates in one shape,
     parts → rings → positions → ordinates, a Polygon being one part.
+    Each file is parsed in one task, then its features are spread over all
+    task slots (their file position is kept), so a file of many features is
+    not converted in a single task.
     """
     from geoevents.operators.clean import spread
     files = spread(boundaries).select("file_name", "fetched_at", F.parse_json("body").alias("doc"))
+    slots = boundaries.sparkSession.sparkContext.defaultParallelism
     feats = files.select(
         "file_name", "fetched_at",
-        F.posexplode(F.try_variant_get("doc", "$.features", "array<variant>")).alias("position", "f"))
+        F.posexplode(F.try_variant_get("doc", "$.features", "array<variant>")).alias("position", "f")
+    ).repartition(slots)
     gtype = F.try_variant_get("f", "$.geometry.type", "string")
     poly = F.try_variant_get("f", "$.geometry.coordinates", "array<array<array<double>>>")
     multi = F.try_variant_get("f", "$.geometry.coordinates", "array<array<array<array<double>>>>")
