@@ -159,16 +159,16 @@ def conform_events(crime: DataFrame, accidents: DataFrame) -> DataFrame:
                                    ["event_date", "cd_muncp", "lat", "lon", "gravite"]))
 
 
-def code_changes(curated: DataFrame, old_index, new_index, dataset: str) -> DataFrame:
-    """Curated rows whose first-area code differs between two boundary releases.
+def code_changes(tagged: DataFrame, new_index, dataset: str) -> DataFrame:
+    """Tagged rows whose first-area code differs under another boundary release.
 
-    The rows are tagged twice in one pass, once per release, so no join of
-    the two taggings (and no row id) is needed.
+    ``tagged`` already carries the current release's ``borough_code`` (one
+    row per curated row), so only the new release is located, in the same
+    map pass; no join of two taggings (and no row id) is needed.
     """
     from geoevents.operators.spatial import tag_first_area
-    old = (tag_first_area(curated.select("lat", "lon"), old_index)
-           .select("lat", "lon", F.col("borough_code").alias("old_code")))
-    both = (tag_first_area(old, new_index)
+    rows = tagged.select("lat", "lon", F.col("borough_code").alias("old_code"))
+    both = (tag_first_area(rows, new_index)
             .select("old_code", F.col("borough_code").alias("new_code")))
     return (both.where(~F.col("old_code").eqNullSafe(F.col("new_code")))
             .groupBy("old_code", "new_code").agg(F.count(F.lit(1)).alias("events"))

@@ -186,9 +186,9 @@ def boundary_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated events whose borough differs between the current and the next boundary release."""
     from geoevents.operators import analytics as A
     lk = lake(spark, tables_dir)
-    old, new = lk.index(BOROUGHS), lk.index(BOROUGHS_NEXT)
-    return (A.code_changes(lk.curated("crime"), old, new, "crime")
-            .unionByName(A.code_changes(lk.curated("accidents"), old, new, "accidents")))
+    new = lk.index(BOROUGHS_NEXT)
+    return (A.code_changes(lk.tagged("crime"), new, "crime")
+            .unionByName(A.code_changes(lk.tagged("accidents"), new, "accidents")))
 
 
 def area_event_density(spark: SparkSession, tables_dir: str) -> DataFrame:
