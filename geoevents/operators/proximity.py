@@ -165,13 +165,14 @@ def near_repeat_pairs(crime: DataFrame, days: int = 14, metres: float = 200.0,
     return allp.groupBy("categorie", year.alias("year")).agg(F.sum("n").cast("bigint").alias("pairs"))
 
 
-def hotspot_clusters(cells: DataFrame, factor: float = 3.0, max_rounds: int = 1000) -> DataFrame:
+def hotspot_clusters(cells: DataFrame, factor: float = 3.0) -> DataFrame:
     """Connected groups of hot cells by repeated minimum-label propagation.
 
     ``cells`` has bin_id, bin_x, bin_y, crimes.  Each round every hot cell
     takes the smallest label among itself and its eight neighbours; rounds
-    repeat until no label changes.  Labels are checkpointed each round so
-    lineage stays short.
+    repeat until no label changes.  Labels only decrease, so this ends after
+    at most as many rounds as the longest path inside a cluster.  Labels are
+    checkpointed each round so lineage stays short.
     """
     mean = cells.agg(F.avg("crimes")).scalar()
     hot = cells.where(F.col("crimes") >= F.lit(factor) * mean)
@@ -184,7 +185,7 @@ def hotspot_clusters(cells: DataFrame, factor: float = 3.0, max_rounds: int = 10
                                F.col("bin_y").alias("ny")), ["nx", "ny"]).select("bin_id", "nbr")
     pairs = pairs.checkpoint()
     labels = hot.select("bin_id", F.col("bin_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = (pairs.join(labels.withColumnRenamed("bin_id", "nbr"), "nbr")
                .groupBy("bin_id").agg(F.min("label").alias("label"))).checkpoint()
         changed = (nxt.join(labels.withColumnRenamed("label", "old"), "bin_id")
