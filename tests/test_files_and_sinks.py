@@ -90,3 +90,28 @@ def test_versions_are_never_overwritten(spark):
     p1 = write_version(spark.read.parquet(p0).where("id > 0"), root)
     assert versions(spark, root) == [0, 1] and spark.read.parquet(p0).count() == 3
     assert spark.read.parquet(p1).count() == 2
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Context:
+    master = "spark://cluster:7077"
+
+    def getCheckpointDir(self):
+        return None
+
+
+class _ClusterSession:
+    conf = _Conf()
+    sparkContext = _Context()
+
+
+def test_cluster_session_needs_a_shared_folder():
+    import pytest
+
+    from geoevents.session import work_dir
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_dir(_ClusterSession())
