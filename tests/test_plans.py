@@ -28,3 +28,12 @@ def test_cleaning_reads_only_needed_columns(spark, small):
     plan = _plan(C.clean(raw, C.CRIME))
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "snapshot_file" not in read_schema and "X:" not in read_schema
+
+
+def test_boundary_change_reads_the_tagged_zone(spark, small):
+    df = J.boundary_change_impact(spark, small)
+    data = [f for f in df.inputFiles() if "/curated/" in f]
+    assert data and all("/curated/crime_areas/" in f or "/curated/accidents_areas/" in f
+                        for f in data)
+    plan = _plan(df)
+    assert "Python" not in plan and "ArrowEval" not in plan
