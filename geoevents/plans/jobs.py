@@ -411,11 +411,17 @@ def curated_partition_compaction(spark: SparkSession, tables_dir: str) -> DataFr
 # proximity, clusters and the map layer ------------------------------------------
 
 def nearest_area_for_unassigned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For crimes in no borough, the nearest borough boundary and its distance."""
+    """For crimes in no borough, the nearest borough boundary and its distance.
+
+    Only rows the tagged zone left without a borough code can be outside
+    every borough; containment is re-checked for those alone, since an area
+    without a code also leaves the code null.
+    """
     from geoevents.operators import proximity as X
     lk = lake(spark, tables_dir)
     key = ["event_date", "pdq", "lat", "lon", "categorie"]
-    pts = S.with_containing(lk.curated("crime").select(*key), lk.index(BOROUGHS), out="__o")
+    candidates = lk.tagged("crime").where(F.col("borough_code").isNull()).select(*key)
+    pts = S.with_containing(candidates, lk.index(BOROUGHS), out="__o")
     outside = pts.where(F.size("__o") == 0).drop("__o")
     near = X.nearest_edges(outside, lk.areas(BOROUGHS))
     idx = lk.index(BOROUGHS)
