@@ -6,15 +6,19 @@ Every job takes a SparkSession and the folder that holds ``documents``,
 
 from __future__ import annotations
 
+from secrets import token_bytes
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoevents.llm import credentials, decontamination, extraction, language, packing, simhash, warc
+from geoevents.llm import (credentials, decontamination, extraction, language, packing, paragraphs, pseudonyms,
+                           quality, simhash, warc)
 from geoevents.sources.tables import read_table
 
 #: Words of a shingle and bits that may differ between near-duplicates.
 SHINGLE_WORDS = 4
 MAX_BITS = 4
+PSEUDONYM_KEY = "spark.corpus.pseudonymKey"
 
 
 def held_out(doc_id: Column) -> Column:
@@ -83,3 +87,24 @@ def mark_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of every document and whether the rules keep it."""
+    return quality.judge(read_table(spark, tables_dir, "documents"))
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of documents that other documents repeat."""
+    return paragraphs.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def pseudonymise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with pseudonyms for personal values.
+
+    The key is the session setting PSEUDONYM_KEY; without one a new key is
+    drawn, so that values are linked within this result only.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, None)
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(documents, key.encode() if key else token_bytes(32))
