@@ -10,6 +10,7 @@ by exact Jaccard similarity, and linked ones form clusters.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from geoevents.llm.components import connected_components
 from geoevents.llm.decontamination import RUN, joined, mixed, word_hashes
-from geoevents.llm.frames import BATCH_BYTES, slices, written
+from geoevents.llm.frames import BATCH_BYTES, slices, text_bytes, written
 
 WORDS = 20
 SPREAD = 32
@@ -27,7 +28,7 @@ SHINGLES = WORDS - RUN + 1
 BANDS, ROWS = 3, 2
 SIMILARITY = 0.8
 #: Size of the filter for bands that occur once; a full filter costs time, not results.
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 25
 FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -41,7 +42,10 @@ def smallest(x: np.ndarray, n: int, least=np.minimum) -> np.ndarray:
 
 
 def passages(texts: pa.Array, known: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first word, bands and shingles of each passage of some texts."""
+    """Row, first word, band and shingles of each passage and band of some texts.
+
+    A band that occurs again in the same text is left out.
+    """
     hashes, before = word_hashes(texts, known)
     runs = joined(hashes, RUN)
     low = smallest(runs, SPREAD)
@@ -57,8 +61,13 @@ def passages(texts: pa.Array, known: list[np.ndarray]) -> tuple[np.ndarray, np.n
     at, row = at[inside], row[inside]
     shingles = runs[at[:, None] + np.arange(SHINGLES)]
     least = [mixed(shingles * f).min(axis=1) if len(at) else at.astype(np.uint64) for f in FACTORS]
-    bands = np.stack([mixed(least[b * ROWS] * FACTORS[b] + least[b * ROWS + 1]) for b in range(BANDS)], axis=1)
-    return row, at - np.append(0, before)[row], bands, shingles
+    bands = np.concatenate([mixed(least[b * ROWS] * FACTORS[b] + least[b * ROWS + 1]) for b in range(BANDS)])
+    row, start, shingles = np.tile(row, BANDS), np.tile(at - np.append(0, before)[row], BANDS), np.tile(at, BANDS)
+    order = np.lexsort((start, bands, row))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(row[order]) != 0) | (bands[order][1:] != bands[order][:-1])
+    order = order[new]
+    return row[order], start[order], bands[order], runs[shingles[order, None] + np.arange(SHINGLES)]
 
 
 def bands_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +75,7 @@ def bands_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, 0):
             bands = passages(part.column(0), known)[2]
-            yield pa.RecordBatch.from_arrays([pa.array(bands.ravel().view(np.int64))], names=["band"])
+            yield pa.RecordBatch.from_arrays([pa.array(bands.view(np.int64))], names=["band"])
 
 
 def passages_with(sent):
@@ -79,54 +88,55 @@ def passages_with(sent):
             for part in slices(batch, 1):
                 row, start, bands, shingles = passages(part.column(1), known)
                 place = bands % np.uint64(FILTER_BITS)
-                at, band = np.nonzero((bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1))
+                at = np.flatnonzero((bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1))
                 sets = np.sort(shingles[at].astype(np.uint32), axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(bands[at, band].view(np.int64)), part.column(0).take(pa.array(row[at])),
+                    [pa.array(bands[at].view(np.int64)), part.column(0).take(pa.array(row[at])),
                      pa.array(start[at], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
                     names=["band", "doc_id", "start", "shingles"])
 
     return run
 
 
-def similar(a: np.ndarray, rest: np.ndarray) -> np.ndarray:
-    """Which sets of shingles have at least SIMILARITY with a."""
-    own = set(a.tolist())
-    both = np.isin(rest, a)
-    first = np.concatenate([np.ones((len(rest), 1), bool), rest[:, 1:] != rest[:, :-1]], axis=1)
-    shared = (both & first).sum(axis=1)
-    return shared >= SIMILARITY * (len(own) + first.sum(axis=1) - shared)
+def similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs of sets, one in each row and sorted, have at least SIMILARITY."""
+    own, other = [np.concatenate([np.ones((len(x), 1), bool), x[:, 1:] != x[:, :-1]], axis=1) for x in (a, b)]
+    shared = ((a[:, :, None] == b[:, None, :]).any(axis=2) & own).sum(axis=1)
+    return shared >= SIMILARITY * (own.sum(axis=1) + other.sum(axis=1) - shared)
+
+
+def linked(ids: np.ndarray, sets: np.ndarray) -> Iterator[np.ndarray]:
+    """Links that connect all similar sets of one band, fewer than there are sets."""
+    queue = []
+    while len(ids):
+        if not queue:
+            queue, ids, sets = [(ids[0], sets[0])], ids[1:], sets[1:]
+            continue
+        one, own = queue.pop()
+        hit = similar(np.broadcast_to(own, sets.shape), sets)
+        yield np.stack([np.full(hit.sum(), one), ids[hit]])
+        queue += zip(ids[hit], sets[hit])
+        ids, sets = ids[~hit], sets[~hit]
 
 
 def links_in_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From distinct (band, set) rows sorted by band: links that connect all similar sets of a band."""
-
-    def compare(ids: np.ndarray, sets: list[bytes]) -> list[tuple[int, int]]:
-        rest, out, queue = np.array([np.frombuffer(s, np.uint32) for s in sets]), [], []
-        while len(ids):
-            if queue:
-                one, own = queue.pop()
-                hit = similar(own, rest)
-                out += [(one, other) for other in ids[hit].tolist()]
-                queue += zip(ids[hit].tolist(), rest[hit])
-                ids, rest = ids[~hit], rest[~hit]
-            else:
-                queue, ids, rest = [(int(ids[0]), rest[0])], ids[1:], rest[1:]
-        return out
-
-    band, ids, sets = None, [], []
-    for batch in batches:
-        out = []
-        for b, i, s in zip(*(c.to_pylist() for c in batch.columns)):
-            if b != band:
-                if len(ids) > 1:
-                    out += compare(np.array(ids), sets)
-                band, ids, sets = b, [], []
-            ids.append(i)
-            sets.append(s)
-        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], names=["a", "b"])
-    out = compare(np.array(ids), sets) if len(ids) > 1 else []
-    yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], names=["a", "b"])
+    """From distinct rows (band, id, shingles) sorted by band: links a, b between similar sets."""
+    band, ids, sets = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, SHINGLES), np.uint32)
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            band, ids = np.append(band, batch.column(0).to_numpy()), np.append(ids, batch.column(1).to_numpy())
+            sets = np.concatenate([sets, text_bytes(batch.column(2))[0].view(np.uint32).reshape(-1, SHINGLES)])
+        done = len(band) if batch is None else int(np.searchsorted(band == band[-1:], True)) if len(band) else 0
+        start = np.flatnonzero(np.append(True, band[1:done] != band[:max(done - 1, 0)])[:done])
+        size = np.diff(np.append(start, done))
+        pair = start[size == 2]
+        hit = pair[similar(sets[pair], sets[pair + 1])]
+        out = [np.stack([ids[hit], ids[hit + 1]])]
+        for s, n in zip(start[size > 2].tolist(), size[size > 2].tolist()):
+            out += linked(ids[s:s + n], sets[s:s + n])
+        a, b = np.concatenate(out, axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+        band, ids, sets = band[done:], ids[done:], sets[done:]
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -135,7 +145,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     One row per document and cluster of passages: ``doc_id``, ``passage_id``,
     ``first_doc_id`` (the smallest id in the cluster, whose copy is the one
     to keep), ``spans`` (word ranges, end exclusive) and ``removed``.  Null
-    and short texts have no passage, and rows without an id take no part.
+    and short texts have no passage, and rows without an id take no part.  What
+    a document repeats within itself is listed once.
     """
     spark = docs.sparkSession
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
@@ -144,7 +155,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     words = (docs.select("text").mapInArrow(bands_of, "band long").groupBy("band").count().where("count > 1")
              .groupBy(F.shiftright(place, 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(band, 64) as int))")).alias("bits")).toPandas())
-    bits = np.zeros(FILTER_BITS // 64, np.int64)  # 16 MB
+    bits = np.zeros(FILTER_BITS // 64, np.int64)  # 4 MB
     bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = written(docs.mapInArrow(passages_with(spark.sparkContext.broadcast(bits.tobytes())),
