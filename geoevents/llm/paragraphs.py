@@ -78,8 +78,18 @@ def bands_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(bands.view(np.int64))], names=["band"])
 
 
+def band_filter(bands: DataFrame):
+    """The given bands as FILTER_BITS bits, sent to every task."""
+    place = F.pmod("band", F.lit(FILTER_BITS))  # the same bits for signed and unsigned values
+    words = (bands.groupBy(F.shiftright(place, 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(band, 64) as int))")).alias("bits")).toPandas())
+    bits = np.zeros(FILTER_BITS // 64, np.int64)  # 4 MB
+    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return bands.sparkSession.sparkContext.broadcast(bits.tobytes())
+
+
 def passages_with(sent):
-    """Rows (band, doc_id, start, shingles) for the bands in the filter."""
+    """Rows (band, doc_id, start, id, shingles) for the bands in the filter; equal sets have equal ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: list[np.ndarray] = []
@@ -90,10 +100,14 @@ def passages_with(sent):
                 place = bands % np.uint64(FILTER_BITS)
                 at = np.flatnonzero((bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1))
                 sets = np.sort(shingles[at].astype(np.uint32), axis=1)
+                ids = np.zeros(len(at), np.uint64)
+                for column in sets.T:
+                    ids = mixed(ids * FACTORS[0] + column)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(bands[at].view(np.int64)), part.column(0).take(pa.array(row[at])),
-                     pa.array(start[at], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    names=["band", "doc_id", "start", "shingles"])
+                     pa.array(start[at], pa.int64()), pa.array(ids.view(np.int64)),
+                     pa.array([s.tobytes() for s in sets], pa.binary())],
+                    names=["band", "doc_id", "start", "id", "shingles"])
 
     return run
 
@@ -151,19 +165,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    place = F.pmod("band", F.lit(FILTER_BITS))  # the same bits for signed and unsigned values
-    words = (docs.select("text").mapInArrow(bands_of, "band long").groupBy("band").count().where("count > 1")
-             .groupBy(F.shiftright(place, 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(band, 64) as int))")).alias("bits")).toPandas())
-    bits = np.zeros(FILTER_BITS // 64, np.int64)  # 4 MB
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = written(docs.mapInArrow(passages_with(spark.sparkContext.broadcast(bits.tobytes())),
-                                    f"band long, doc_id {kind}, start long, shingles binary")
-                    .withColumn("id", F.xxhash64("shingles")), "passages")
-    sets = found.groupBy("band", "id").agg(F.first("shingles").alias("shingles"))
-    links = sets.repartition("band").sortWithinPartitions("band", "id").select("band", "id", "shingles").mapInArrow(
-        links_in_bands, "a long, b long")
+    schema = f"band long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, id long, shingles binary"
+    common = docs.select("text").mapInArrow(bands_of, "band long").groupBy("band").count().where("count > 1")
+    found = written(docs.mapInArrow(passages_with(band_filter(common)), schema).drop("shingles"), "passages")
+    # Sets are compared only where a band holds different ones, so only those are shuffled.
+    mixed_bands = found.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b")
+    sets = docs.mapInArrow(passages_with(band_filter(mixed_bands)), schema)
+    links = (sets.groupBy("band", "id").agg(F.first("shingles").alias("shingles")).repartition("band")
+             .sortWithinPartitions("band", "id").mapInArrow(links_in_bands, "a long, b long"))
     roots = connected_components(links)
     members = (found.select("doc_id", "start", "id").distinct().join(roots.withColumnRenamed("node", "id"), "id", "left")
                .groupBy(F.coalesce("root", "id").alias("passage_id"), "doc_id")
