@@ -103,7 +103,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("next", F.col("at") + F.col("whole"))
         .select("file", "split", "row", "at", "next", (F.col("whole") == F.col("size")).alias("single")), "places")
     found = written(reachable(places), "archive-records")
-    cut = found.where("not record or not coalesce(single, false)")
+    # Few or none: written apart, so that the join below need not shuffle whole records.
+    cut = written(found.where("not record or not coalesce(single, false)"), "cut-records")
     records = parts.join(found.where("record and single").select("row", "at"), "row").unionByName(
         rejoined(scan(spark, folder), cut), allowMissingColumns=True)
     return records.select(*record_columns())
