@@ -31,6 +31,8 @@ script select style svg template textarea title video""".split())
 NOTICES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|contentinfo|
 cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|
 replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])""".replace("\n", ""), re.I)
+#: A tag that the end of the page cuts off; the parser would take it for text.
+CUT_OFF = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
 #: Standard deviation of the smoothing, in lines, and its window.
 SIGMA = 1.0
 KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SIGMA) ** 2)
@@ -90,7 +92,7 @@ class Lines(HTMLParser):
 def main_text(html: str) -> str:
     """The article's lines, in page order; empty if there are none."""
     page = Lines()
-    page.feed(html)
+    page.feed(CUT_OFF.sub("", html))
     page.close()
     page.end_line()
     if not page.lines:
