@@ -24,7 +24,7 @@ def normalize_name(name: str) -> str:
 
 def normalize_name_col(name: Column) -> Column:
     """The same normalisation as a Spark expression over a string column."""
-    stripped = F.regexp_replace(name, r"^\s+|\s+$", "")
+    stripped = F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
     return F.regexp_replace(F.lower(stripped), OUTSIDE_PATTERN, "_")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A date written as yyyy, yyyy-M or yyyy-M-d, optionally followed by 'T' or a
 # space and anything (a time of day), with surrounding white space.
-DATE_PATTERN = r"^\s*(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[T ].*)?$"
+DATE_PATTERN = r"^\s*(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[T ].*)?\s*$"
 # A decimal number, optionally in exponent form, or NaN / Infinity; commas
 # are not decimal separators.
 NUMBER_PATTERN = (r"^\s*[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN|Infinity)\s*$")

@@ -117,7 +117,7 @@ def area_density(areas: DataFrame, crime: DataFrame) -> DataFrame:
     return (a.join(counts, "borough_code", "left")
             .select("ordinal", "borough_code", "area_sq_deg",
                     F.coalesce("crimes", F.lit(0)).cast("bigint").alias("crimes"))
-            .withColumn("density", F.col("crimes") / F.col("area_sq_deg")))
+            .withColumn("density", F.col("crimes") / F.nullif("area_sq_deg", F.lit(0.0))))
 
 
 def street_ranking(current: DataFrame, k: int = 20) -> DataFrame:

@@ -76,8 +76,7 @@ def stratified_sample(df: DataFrame, strata: list[str], key: list[str], rate: fl
     return below.unionByName(edge).drop("__s", "__h", "__b", "__t", "__need")
 
 
-def kmeans_centres(points: DataFrame, k: int = 20, seed: int = 7, max_rounds: int = 200
-                   ) -> DataFrame:
+def kmeans_centres(points: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
     """k-means over (lon, lat) refined until every point sits with its nearest centre.
 
     Spark ML's k-means|| gives the starting centres; Lloyd rounds written as
@@ -103,7 +102,7 @@ def kmeans_centres(points: DataFrame, k: int = 20, seed: int = 7, max_rounds: in
         best = F.array_min(dist)
         return pts.withColumns({"cid": best["i"], "__d": best["d"]})
 
-    for _ in range(max_rounds):
+    while True:
         means = (assign(centres).groupBy("cid").agg(
             (F.sum(F.col("lon") * F.col("w")) / F.sum("w")).alias("x"),
             (F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("y"),
@@ -115,7 +114,8 @@ def kmeans_centres(points: DataFrame, k: int = 20, seed: int = 7, max_rounds: in
             far = assign(nxt).orderBy(F.col("__d").desc(), "lon", "lat").first()
             missing = [i for i in range(k) if i not in got]
             nxt[missing[0]] = (far.lon, far.lat)
-        if nxt == centres:
+        # Sums arrive in any order, so equal means may differ in their last digits.
+        if all(abs(a - b) < 1e-11 for c, n in zip(centres, nxt) for a, b in zip(c, n)):
             break
         centres = nxt
     return (assign(centres).groupBy("cid").agg(
@@ -165,8 +165,10 @@ def severity_classifier(rows: DataFrame, train_until: int = 2022, score_years=(2
     idx = [StringIndexer(inputCol=c, outputCol=c + "_i", handleInvalid="keep") for c in cats]
     asm = VectorAssembler(inputCols=["hour", "speed", "vehicles", "lat", "lon"]
                           + [c + "_i" for c in cats], outputCol="features")
+    # Trees need a bin for every category, one more for unseen ones.
+    bins = max(rows.agg(*[F.count_distinct(c) for c in cats]).first()) + 2
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5,
-                        maxBins=128, seed=seed)
+                        maxBins=max(128, bins), seed=seed)
     data = rows.withColumn("label", F.col("injured").cast("double"))
     model = Pipeline(stages=idx + [asm, gbt]).fit(data.where(F.col("year") <= train_until))
     scored = model.transform(data.where(F.col("year").isin(*score_years)))

@@ -42,6 +42,7 @@ def area_month_counts(crime: DataFrame, accidents: DataFrame, areas: DataFrame)
               .where(F.col("area_id").isNotNull()))
     counts = events.groupBy("area_id", "period").agg(
         F.sum("c").cast("bigint").alias("crimes"), F.sum("a").cast("bigint").alias("accidents"))
+    counts = counts.checkpoint()  # areas times periods; events are read once for counts and periods
     codes = (areas.where(F.col("borough_code").isNotNull())
              .agg(F.sort_array(F.collect_set("borough_code")).alias("codes")).scalar())
     cells = counts.select("period").distinct().select("period", F.explode(codes).alias("area_id"))

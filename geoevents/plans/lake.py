@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from geoevents.operators import clean as C
 from geoevents.operators import spatial as S
-from geoevents.session import prepare, work_dir
+from geoevents.session import fresh_dir, prepare, work_dir
 from geoevents.sinks.fs import committed
 from geoevents.sinks.tables import append_metrics, read_monthly, write_monthly
 from geoevents.sources import boundaries as B
@@ -94,10 +94,11 @@ class Lake:
         with self._lock:
             if not committed(self.spark, path):
                 boundaries = self.raw("boundary_files")
-                areas = B.load_area_boundaries(boundaries)
+                draft = fresh_dir(self.spark, "areas")
+                B.load_area_boundaries(boundaries).write.parquet(draft)
+                areas = self.spark.read.parquet(draft)
+                B.check_polygons(areas, boundaries)
                 areas.write.mode("overwrite").parquet(path)
-                written = self.spark.read.parquet(path)
-                B.check_polygons(written, boundaries)
         return self.spark.read.parquet(path)
 
     def areas(self, file_name: str = BOROUGHS) -> DataFrame:

@@ -75,6 +75,7 @@ def run_scoring(lake: Lake) -> ScoreRun:
             "outputs": path or root, "status": status, "crime_rows": counts[0],
             "accident_rows": counts[1], "score_rows": counts[2]})
     rows = spark.read.schema(SERVED_SCHEMA).parquet(path).where(F.col("run_id") == run_id)
+    export_json(lake, rows)
     lake.last_run = run_id
     return ScoreRun(run_id, rows, path)
 
@@ -123,15 +124,21 @@ def backfill_job(lake: Lake, first: str, last: str, landed_before: str) -> DataF
     spark = lake.spark
     run_id, started = new_run_id(), utc_now()
     root = lake.served_path(f"area_scores_backfill_{uuid.uuid4().hex[:8]}")
-    before = write_version(scores_from_raw(lake, landed_before), root)
-    current = spark.read.parquet(before)
-    full = SC.score(SC.area_month_counts(lake.tagged("crime"), lake.tagged("accidents"),
-                                         lake.areas(BOROUGHS)))
-    path = write_version(SC.replace_periods(current, full, first, last), root)
-    record_run(lake, {"run_id": run_id, "started_at": started, "ended_at": utc_now(),
-                      "inputs": f"backfill {first}..{last}", "outputs": path,
-                      "status": "succeeded", "crime_rows": None, "accident_rows": None,
-                      "score_rows": None})
+    status, path, counts = "failed", None, (None, None, None)
+    try:
+        before = write_version(scores_from_raw(lake, landed_before), root)
+        current = spark.read.parquet(before)
+        crime, accidents = lake.tagged("crime"), lake.tagged("accidents")
+        full = SC.score(SC.area_month_counts(crime, accidents, lake.areas(BOROUGHS)))
+        path = write_version(SC.replace_periods(current, full, first, last), root)
+        replaced = spark.read.parquet(path).where(F.col("period").between(first, last))
+        counts = (crime.count(), accidents.count(), replaced.count())
+        status = "succeeded"
+    finally:
+        record_run(lake, {"run_id": run_id, "started_at": started, "ended_at": utc_now(),
+                          "inputs": f"backfill {first}..{last}", "outputs": path or root,
+                          "status": status, "crime_rows": counts[0], "accident_rows": counts[1],
+                          "score_rows": counts[2]})
     return spark.read.parquet(path).select(*SC.SCORE_COLUMNS)
 
 

@@ -103,6 +103,7 @@ def write_files_by_path(df: DataFrame, path_col: str, root: str, fmt: str,
     spark = df.sparkSession
     staging = f"{root.rstrip('/')}/_staging-{_uuid.uuid4().hex[:8]}"
     w = (df.repartition(path_col) if repartition else df).write.partitionBy(path_col)
+    w = w.option("maxRecordsPerFile", 0)  # a group is one file, whatever the session says
     for k, v in (options or {}).items():
         w = w.option(k, v)
     w.format(fmt).save(staging)
@@ -120,7 +121,8 @@ def write_files_by_path(df: DataFrame, path_col: str, root: str, fmt: str,
         dest = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{rel}")
         fs.mkdirs(dest.getParent())
         if parts:
-            fs.rename(parts[0], dest)
+            if len(parts) > 1 or not fs.rename(parts[0], dest):
+                raise OSError(f"cannot land {rel}: {len(parts)} part file(s) in {staging}/{d}")
             written.append(rel)
     fs, st = _fs(spark, staging)
     fs.delete(st, True)

@@ -22,7 +22,7 @@ def raw_schema(columns: list[str], typed: dict[str, T.DataType] | None = None) -
     return T.StructType([T.StructField(c, typed.get(c, T.StringType()), True) for c in columns])
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, sep: str = ",") -> DataFrame:
     """CSV with a header, quoted embedded newlines and doubled quotes.
 
     An empty unquoted field reads as null and a quoted empty field as ''.
@@ -44,7 +44,7 @@ def csv_reader(spark: SparkSession, schema: T.StructType, sep: str = ","):
             .option("timestampFormat", TIMESTAMP_FORMAT).option("mode", "FAILFAST"))
 
 
-def scan_ndjson(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def scan_ndjson(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """One JSON object per line; splittable."""
     return (spark.read.schema(schema).option("timestampFormat", TIMESTAMP_FORMAT)
             .option("mode", "FAILFAST").json(path))
@@ -73,17 +73,20 @@ def scan_raw_snapshots(spark: SparkSession, root: str, schema: T.StructType) ->
     """Every landed snapshot under ``root``, each file read by its own suffix.
 
     ``.ndjson`` and ``.json`` files are line-delimited JSON, everything
-    else CSV.  ``source_file`` is the file path relative to ``root``.
+    else CSV; suffixes may be in any case.  ``source_file`` is the file path
+    relative to ``root``.  A line that cannot be read is an error.
     """
     root = root.rstrip("/")
-    base = (spark.read.option("recursiveFileLookup", True))
-    nd = (base.schema(schema).option("pathGlobFilter", "*.{ndjson,json}")
-          .option("timestampFormat", TIMESTAMP_FORMAT).json(root))
-    csv = (csv_reader(spark, schema).option("recursiveFileLookup", True)
-           .option("pathGlobFilter", "*.csv").csv(root))
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+             .select("path").collect())
+    lines = [r.path for r in found if r.path.lower().endswith((".ndjson", ".json"))]
+    tables = [r.path for r in found if r.path not in set(lines)]
     marker = root.split("://")[-1] + "/"
-
-    def tag(df):
-        rel = F.substring_index(F.col("_metadata.file_path"), marker, -1)
-        return df.withColumn("source_file", rel)
-    return tag(nd).unionByName(tag(csv))
+    out = spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("source_file", T.StringType())]))
+    for paths, reader in ((lines, scan_ndjson), (tables, scan_csv)):
+        if paths:
+            # Paths come percent-encoded; a plus sign in them is itself.
+            path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+            out = out.unionByName(reader(spark, paths, schema).withColumn(
+                "source_file", F.substring_index(path, marker, -1)))
+    return out
