@@ -32,6 +32,8 @@ DEFAULT_BAND = 0.0002
 BROADCAST_MAX_ENTRIES = 2_000_000
 # Largest number of areas whose (ordinal, code, name) table is broadcast.
 DIMENSION_BROADCAST_MAX = 1_000_000
+# Bits of a ring code for the number of a part, and for that of a ring in it.
+_RING_BITS = 16
 
 
 def area_edges(areas: DataFrame) -> DataFrame:
@@ -53,6 +55,12 @@ def band_of(y: Column, band: float) -> Column:
     return F.when(finite(y), F.floor((y + F.lit(90.0)) / F.lit(float(band))))
 
 
+def _ring_number(name: str) -> Column:
+    """Number of a part or ring; one too large for the ring codes is an error."""
+    return F.when(F.col(name) < 1 << _RING_BITS, F.col(name)).otherwise(F.raise_error(
+        F.concat(F.lit(f"an area has too many {name}s: "), F.col(name))).cast("int"))
+
+
 def band_index(edges: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
     """One row per latitude band with the edges that span it.
 
@@ -62,14 +70,11 @@ def band_index(edges: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
     lo = band_of(F.least("y1", "y2"), band)
     hi = band_of(F.greatest("y1", "y2"), band)
     filed = e.select(F.explode(F.sequence(lo, hi)).alias("band"),
-                     F.struct(F.col("ordinal").alias("o"), F.col("part").alias("p"),
-                              F.col("ring").alias("r"), "x1", "y1", "x2", "y2").alias("e"))
+                     F.struct(F.col("ordinal").alias("o"), _ring_number("part").alias("p"),
+                              _ring_number("ring").alias("r"), "x1", "y1", "x2", "y2").alias("e"))
     return filed.groupBy("band").agg(F.collect_list("e").alias("edges"))
 
 
-_RING_BITS = 16
-
-
 def containing_ordinals(edges: Column, x: Column, y: Column) -> Column:
     """Sorted ordinals of the areas containing (x, y), given its band's edges.
 

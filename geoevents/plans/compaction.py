@@ -1,24 +1,21 @@
 """Compaction of a month-partitioned curated table into a new version.
 
 Rows are rebalanced per month into few large files and written as the next
-committed version; readers pick the newest committed version, so they see
-the old or the new layout, never a mix.
+version of the same table.  Readers pick the newest committed version, so
+they see the old or the new layout, never a mix.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from geoevents.operators import clean as C
-from geoevents.plans.lake import Lake, SPECS
-from geoevents.sinks.tables import read_monthly, write_version
+from geoevents.plans.lake import Lake
+from geoevents.sinks.tables import write_version
 
 
 def compact_curated(lake: Lake, dataset: str) -> DataFrame:
-    spec = SPECS[dataset]
-    rows = lake.curated(dataset)
-    root = f"{lake.root}/curated/{dataset}_compacted"
     # rebalance keeps each month in few files while letting an oversized month
     # be split into advisory-size pieces instead of landing in one task
-    path = write_version(rows.hint("rebalance", "year", "month"), root, ["year", "month"])
-    return read_monthly(lake.spark, path, C.curated_schema(spec))
+    rows = lake.curated(dataset).hint("rebalance", "year", "month")
+    write_version(rows, f"{lake.root}/{lake.curated_zone(dataset)}", ["year", "month"])
+    return lake.curated(dataset)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from geoevents.operators import clean as C
 from geoevents.operators import scores as SC
 from geoevents.operators import spatial as S
-from geoevents.plans.lake import BOROUGHS, BOROUGHS_NEXT, NEIGHBOURHOODS, Lake
+from geoevents.plans.lake import BOROUGHS_NEXT, NEIGHBOURHOODS, Lake
 from geoevents.sources import boundaries as B
 
 _LAKES: dict[tuple[int, str], Lake] = {}
@@ -72,17 +72,11 @@ def tag_accident_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def area_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crimes and collisions per borough and month, zero-filled."""
-    lk = lake(spark, tables_dir)
-    return SC.area_month_counts(lk.tagged("crime"), lk.tagged("accidents"), lk.areas(BOROUGHS))
+    return lake(spark, tables_dir).counts()
 
 
 # scores ---------------------------------------------------------------------
 
-def _counts(spark, tables_dir):
-    lk = lake(spark, tables_dir)
-    return SC.area_month_counts(lk.tagged("crime"), lk.tagged("accidents"), lk.areas(BOROUGHS))
-
-
 def score_areas_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run one scoring job: score, record the run, upsert and export; return its rows."""
     from geoevents.plans.scoring import run_scoring
@@ -140,17 +134,17 @@ def rescore_period_backfill(spark: SparkSession, tables_dir: str, first: str = "
 
 def area_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each borough's yearly crimes against the year before."""
-    return SC.year_over_year(_counts(spark, tables_dir))
+    return SC.year_over_year(area_month_counts(spark, tables_dir))
 
 
 def area_rolling_12_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crimes and collisions over the twelve months ending at each month, smoothing seasons."""
-    return SC.rolling_12_month(_counts(spark, tables_dir))
+    return SC.rolling_12_month(area_month_counts(spark, tables_dir))
 
 
 def area_monthly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boroughs ranked within each month by combined crime and collision load."""
-    return SC.monthly_rank(_counts(spark, tables_dir))
+    return SC.monthly_rank(area_month_counts(spark, tables_dir))
 
 
 # area tables ----------------------------------------------------------------
@@ -169,7 +163,7 @@ def point_area_all_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every borough containing each curated crime, exposing overlaps that first-match tagging hides."""
     lk = lake(spark, tables_dir)
     pts = lk.curated("crime").select("event_date", "pdq", "lat", "lon", "categorie")
-    return S.all_matches(pts, lk.index(BOROUGHS)).select(
+    return S.all_matches(pts, lk.index()).select(
         "event_date", "pdq", "lat", "lon", "categorie", "ordinal", "borough_code",
         "borough_name", "match_rank")
 
@@ -195,7 +189,7 @@ def area_event_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crimes per square degree of each borough, to compare areas of different size."""
     from geoevents.operators import analytics as A
     lk = lake(spark, tables_dir)
-    return A.area_density(lk.areas(BOROUGHS), lk.tagged("crime"))
+    return A.area_density(lk.areas(), lk.tagged("crime"))
 
 
 # reports over tagged tables ---------------------------------------------------
@@ -266,15 +260,24 @@ def conform_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 # landed-record views ----------------------------------------------------------
 
 def current_crime_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state of every crime record: its latest landed version and version count."""
-    from geoevents.operators import records as R
-    return R.current_records(lake(spark, tables_dir).raw("crime_reports"), "_id")
+    """Current state of every crime record: its latest landed version and version count.
+
+    Snapshots landed since the last call are merged into the stored table.
+    """
+    from geoevents.plans.records import merged_records
+    return merged_records(lake(spark, tables_dir), "crime_reports", "_id")
+
+
+def crime_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each crime record with the time span in which the lake held it."""
+    from geoevents.plans.records import merged_history
+    return merged_history(lake(spark, tables_dir))
 
 
 def current_accident_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of every collision: its latest landed version and version count."""
-    from geoevents.operators import records as R
-    return R.current_records(lake(spark, tables_dir).raw("accident_reports"), "NO_SEQ_COLL")
+    from geoevents.plans.records import merged_records
+    return merged_records(lake(spark, tables_dir), "accident_reports", "NO_SEQ_COLL")
 
 
 def snapshot_delta_crime(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,6 +350,12 @@ def hour_weekday_collision_profile(spark: SparkSession, tables_dir: str) -> Data
 
 # portal -----------------------------------------------------------------------
 
+def portal_repair_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record ranges that each portal pull never received, for a repair pull to fetch."""
+    from geoevents.sources import portal as P
+    return P.missing_ranges(_replies(spark, tables_dir))
+
+
 def _replies(spark, tables_dir):
     return lake(spark, tables_dir).raw("portal_replies")
 
@@ -421,10 +430,10 @@ def nearest_area_for_unassigned(spark: SparkSession, tables_dir: str) -> DataFra
     lk = lake(spark, tables_dir)
     key = ["event_date", "pdq", "lat", "lon", "categorie"]
     candidates = lk.tagged("crime").where(F.col("borough_code").isNull()).select(*key)
-    pts = S.with_containing(candidates, lk.index(BOROUGHS), out="__o")
+    pts = S.with_containing(candidates, lk.index(), out="__o")
     outside = pts.where(F.size("__o") == 0).drop("__o")
-    near = X.nearest_edges(outside, lk.areas(BOROUGHS))
-    idx = lk.index(BOROUGHS)
+    near = X.nearest_edges(outside, lk.areas())
+    idx = lk.index()
     dim = idx.areas.select(F.col("ordinal").alias("nearest_ordinal"),
                            F.col("borough_code").alias("nearest_code"))
     if idx.area_count <= S.DIMENSION_BROADCAST_MAX:
@@ -451,14 +460,14 @@ def area_adjacency_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of boroughs whose boundaries cross, touch or overlap, with the touching edge count."""
     from geoevents.operators import proximity as X
     lk = lake(spark, tables_dir)
-    return X.adjacency(lk.areas(BOROUGHS), index=lk.index(BOROUGHS))
+    return X.adjacency(lk.areas(), index=lk.index())
 
 
 def served_area_geojson_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Borough geometry with latest score and colour as GeoJSON features; writes the layer file."""
     from geoevents.operators import served as V
     lk = lake(spark, tables_dir)
-    feats = V.geojson_features(lk.areas(BOROUGHS), SC.latest_per_area(_scores(spark, tables_dir)))
+    feats = V.geojson_features(lk.areas(), SC.latest_per_area(_scores(spark, tables_dir)))
     V.write_feature_collection(feats, lk.served_path("geojson/area_scores"))
     return feats
 
@@ -518,4 +527,4 @@ def collision_severity_classifier(spark: SparkSession, tables_dir: str) -> DataF
 def monthly_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next three months of crimes and collisions per borough."""
     from geoevents.operators import estimates as E
-    return E.forecast_counts(_counts(spark, tables_dir))
+    return E.forecast_counts(area_month_counts(spark, tables_dir))

@@ -2,8 +2,8 @@
 
 A run stamps ``run_id`` and ``updated_at`` on every score row, writes the
 merged served table as a new version (never overwriting the version it
-reads), and appends one row to the run table whatever the outcome.  Input
-row counts are taken with ``observe`` during the scoring pass itself.
+reads), and appends one row to the run table whatever the outcome.  Scores
+come from the lake's stored counts, so no run reads the events again.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ import uuid
 from dataclasses import dataclass
 
 from geoevents.functions.schema import flat_schema
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoevents.operators import clean as C
 from geoevents.operators import scores as SC
 from geoevents.operators import spatial as S
-from geoevents.plans.lake import BOROUGHS, Lake, RAW_TABLES, SPECS
+from geoevents.plans.lake import Lake, RAW_TABLES, SPECS
 from geoevents.sinks.tables import current_version_path, utc_now, write_version
 
 RUN_SCHEMA = ("run_id string, started_at timestamp, ended_at timestamp, inputs string, "
@@ -53,38 +53,39 @@ def run_scoring(lake: Lake) -> ScoreRun:
     """Score all tagged rows and merge them into the served score table."""
     spark = lake.spark
     run_id, started = new_run_id(), utc_now()
-    oc, oa, os_ = Observation("crime"), Observation("accidents"), Observation("scores")
-    crime = lake.tagged("crime").observe(oc, F.count(F.lit(1)).alias("n"))
-    acc = lake.tagged("accidents").observe(oa, F.count(F.lit(1)).alias("n"))
-    scores = SC.stamp_run(SC.score(SC.area_month_counts(crime, acc, lake.areas(BOROUGHS))),
-                          run_id, started)
     root = lake.served_path("area_scores")
     status, path, counts = "failed", None, (None, None, None)
     try:
+        origin = lake.events_state()
+        scores = SC.stamp_run(SC.score(lake.counts()), run_id, started)
         prev = current_version_path(spark, root)
         current = (spark.read.schema(SERVED_SCHEMA).parquet(prev) if prev
                    else spark.createDataFrame([], SERVED_SCHEMA))
-        merged = SC.upsert(current, scores.observe(os_, F.count(F.lit(1)).alias("n")))
-        path = write_version(merged.drop("from_update"), root)
+        path = write_version(SC.upsert(current, scores).drop("from_update"), root)
+        rows = spark.read.schema(SERVED_SCHEMA).parquet(path).where(F.col("run_id") == run_id)
+        counts = (*event_rows(lake), rows.count())
         status = "succeeded"
-        counts = (oc.get["n"], oa.get["n"], os_.get["n"])
     finally:
         record_run(lake, {
             "run_id": run_id, "started_at": started, "ended_at": utc_now(),
-            "inputs": f"{lake.tagged_path('crime')},{lake.tagged_path('accidents')}",
+            "inputs": ",".join(f"{lake.root}/{lake.tagged_zone(d)}" for d in SPECS),
             "outputs": path or root, "status": status, "crime_rows": counts[0],
             "accident_rows": counts[1], "score_rows": counts[2]})
-    rows = spark.read.schema(SERVED_SCHEMA).parquet(path).where(F.col("run_id") == run_id)
     export_json(lake, rows)
-    lake.last_run = run_id
+    lake.scored_from = origin
     return ScoreRun(run_id, rows, path)
 
 
+def event_rows(lake: Lake) -> tuple[int, int]:
+    """Tagged crimes and collisions, as counted when they were written."""
+    return tuple(lake.row_counts[lake.tagged_zone(d)] for d in ("crime", "accidents"))
+
+
 def served_scores(lake: Lake) -> DataFrame:
-    """The current served score table, scoring once if there is none yet."""
+    """The current served score table, scored first if events or areas have changed since."""
+    if lake.scored_from != lake.events_state():
+        run_scoring(lake)
     path = current_version_path(lake.spark, lake.served_path("area_scores"))
-    if path is None:
-        path = run_scoring(lake).path
     return lake.spark.read.schema(SERVED_SCHEMA).parquet(path)
 
 
@@ -102,8 +103,8 @@ def scores_from_raw(lake: Lake, landed_before: str | None = None) -> DataFrame:
         raw = lake.raw(RAW_TABLES[ds])
         if landed_before:
             raw = raw.where(F.col("landed_at") < F.lit(landed_before).cast("timestamp"))
-        tagged[ds] = S.tag_areas(C.clean(raw, SPECS[ds]), lake.index(BOROUGHS))
-    return SC.score(SC.area_month_counts(tagged["crime"], tagged["accidents"], lake.areas(BOROUGHS)))
+        tagged[ds] = S.tag_areas(C.clean(raw, SPECS[ds], lake.box), lake.index(), None)
+    return SC.score(SC.area_month_counts(tagged["crime"], tagged["accidents"], lake.areas()))
 
 
 def upsert_scores_job(lake: Lake, cutoff: str, from_period: str) -> DataFrame:
@@ -112,9 +113,7 @@ def upsert_scores_job(lake: Lake, cutoff: str, from_period: str) -> DataFrame:
     root = lake.served_path(f"area_scores_upsert_{uuid.uuid4().hex[:8]}")
     base = write_version(scores_from_raw(lake, cutoff), root)
     current = spark.read.parquet(base)
-    updates = SC.score(SC.area_month_counts(lake.tagged("crime"), lake.tagged("accidents"),
-                                            lake.areas(BOROUGHS)))
-    updates = updates.where(F.col("period") >= from_period)
+    updates = SC.score(lake.counts()).where(F.col("period") >= from_period)
     merged_path = write_version(SC.upsert(current, updates), root)
     return spark.read.parquet(merged_path)
 
@@ -128,11 +127,9 @@ def backfill_job(lake: Lake, first: str, last: str, landed_before: str) -> DataF
     try:
         before = write_version(scores_from_raw(lake, landed_before), root)
         current = spark.read.parquet(before)
-        crime, accidents = lake.tagged("crime"), lake.tagged("accidents")
-        full = SC.score(SC.area_month_counts(crime, accidents, lake.areas(BOROUGHS)))
-        path = write_version(SC.replace_periods(current, full, first, last), root)
+        path = write_version(SC.replace_periods(current, SC.score(lake.counts()), first, last), root)
         replaced = spark.read.parquet(path).where(F.col("period").between(first, last))
-        counts = (crime.count(), accidents.count(), replaced.count())
+        counts = (*event_rows(lake), replaced.count())
         status = "succeeded"
     finally:
         record_run(lake, {"run_id": run_id, "started_at": started, "ended_at": utc_now(),

@@ -47,3 +47,16 @@ def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[s
         if not name.startswith(("_", ".")):
             out.append(f.toString())
     return sorted(out)
+
+
+def state_of(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, number of files and time of last change of a file or folder; differs once data lands."""
+    fs, p = _fs(spark, path)
+    held = fs.getContentSummary(p)
+    return held.getLength(), held.getFileCount(), fs.getFileStatus(p).getModificationTime()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

@@ -71,12 +71,15 @@ def current_version_path(spark: SparkSession, root: str) -> str | None:
     return f"{root}/v={v[-1]}" if v else None
 
 
+def next_version_path(spark: SparkSession, root: str) -> str:
+    """Folder of the version after all others of the table at ``root``, failed ones included."""
+    existing = [int(n[2:]) for n in list_dirs(spark, root) if n.startswith("v=") and n[2:].isdigit()]
+    return f"{root}/v={max(existing, default=-1) + 1}"
+
+
 def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of the table at ``root``; returns its path."""
-    spark = df.sparkSession
-    existing = [int(n[2:]) for n in list_dirs(spark, root) if n.startswith("v=") and n[2:].isdigit()]
-    nxt = (max(existing) + 1) if existing else 0
-    path = f"{root}/v={nxt}"
+    path = next_version_path(df.sparkSession, root)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)

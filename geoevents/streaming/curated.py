@@ -4,9 +4,10 @@ Each micro-batch is cleaned with the batch operators, then merged into the
 store: only the (year, month) partitions the batch touches are read,
 re-deduplicated with the batch rows (smallest value per key, so arrival
 order and repeats do not matter) and replaced with dynamic partition
-overwrite.  Progress lives in the streaming checkpoint; a batch replayed
-after a stop recomputes the same partitions from the store, and because
-the merge is idempotent the store ends the same.  Area-month counts are
+overwrite.  The merged months of a batch are first written beside the
+streaming checkpoint.  A stop while the store's months are being replaced
+can leave some of them missing; the replayed batch then takes the merged
+months as they were written and replaces them again.  Area-month counts are
 recomputed for the touched months from the store, so a duplicate landing
 never changes a count and late events update their own month.
 """
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geoevents.functions.parsing import year_month
 from geoevents.operators import clean as C
 from geoevents.operators import spatial as S
-from geoevents.sinks.fs import exists
+from geoevents.sinks.fs import committed, exists, remove
 
 
 def _months(rows: DataFrame) -> list[tuple[str, str]]:
@@ -36,35 +37,30 @@ def _month_filter(months):
     return cond
 
 
-def merge_batch(batch: DataFrame, batch_id: int, spec: C.DatasetSpec, store: str,
+def merge_batch(batch: DataFrame, batch_id: int, spec: C.DatasetSpec, store: str, staging: str,
                 quarantine: str | None = None, raw_columns: list[str] | None = None,
                 counts: str | None = None, index: S.AreaIndex | None = None) -> None:
-    """Merge one micro-batch of landed rows into the curated store."""
+    """Merge one micro-batch of landed rows into the curated store.
+
+    ``staging`` is a folder of this batch alone, the same when it is replayed.
+    """
     spark = batch.sparkSession
     schema = C.curated_schema(spec)
-    rows = C.with_year_month(C.dedup(C.kept_rows(C.parse_rows(batch, spec), spec)
-                                     .select(*spec.key, *spec.rest), spec)).select(*spec.output)
-    staged = f"{store}__staging/batch={batch_id}"
-    rows.write.mode("overwrite").parquet(staged)
-    rows = spark.read.schema(schema).parquet(staged)
-    months = _months(rows)
+    merged_path = f"{staging}/merged"
     if quarantine is not None:
         rejected = C.quarantine(batch, spec, raw_columns or batch.columns)
         (rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
+    if not committed(spark, merged_path):
+        merge_months(batch, spec, store, staging, merged_path)
+    merged = spark.read.schema(schema).parquet(merged_path)
+    months = _months(merged)
     if not months:
         return
-    current = (spark.read.schema(schema).parquet(store).where(_month_filter(months))
-               if exists(spark, store) else spark.createDataFrame([], schema))
-    merged = C.with_year_month(C.dedup(current.unionByName(rows).select(*spec.key, *spec.rest),
-                                       spec)).select(*spec.output)
-    merged_path = f"{store}__staging/merged={batch_id}"
-    merged.write.mode("overwrite").parquet(merged_path)
-    (spark.read.schema(schema).parquet(merged_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(store))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year", "month").parquet(store))
     if counts is not None and index is not None:
-        touched = spark.read.schema(schema).parquet(store).where(_month_filter(months))
-        tagged = S.tag_first_area(touched, index)
+        tagged = S.tag_first_area(merged, index)
         c = (tagged.where(F.col("borough_code").isNotNull())
              .groupBy(F.col("borough_code").alias("area_id"),
                       year_month(F.col("event_date")).alias("period"))
@@ -74,6 +70,21 @@ def merge_batch(batch: DataFrame, batch_id: int, spec: C.DatasetSpec, store: str
          .partitionBy("dataset", "period").parquet(counts))
 
 
+def merge_months(batch: DataFrame, spec: C.DatasetSpec, store: str, staging: str, target: str) -> None:
+    """Write the months that a batch touches as they are after it."""
+    spark, schema = batch.sparkSession, C.curated_schema(spec)
+    rows = C.with_year_month(C.dedup(C.kept_rows(C.parse_rows(batch, spec), spec)
+                                     .select(*spec.key, *spec.rest), spec)).select(*spec.output)
+    staged = f"{staging}/rows"
+    rows.write.mode("overwrite").parquet(staged)
+    rows = spark.read.schema(schema).parquet(staged)
+    current = (spark.read.schema(schema).parquet(store).where(_month_filter(_months(rows)))
+               if exists(spark, store) else spark.createDataFrame([], schema))
+    merged = C.with_year_month(C.dedup(current.unionByName(rows).select(*spec.key, *spec.rest),
+                                       spec)).select(*spec.output)
+    merged.write.mode("overwrite").parquet(target)
+
+
 def start_clean_stream(spark: SparkSession, source: str, raw_schema: T.StructType,
                        spec: C.DatasetSpec, store: str, checkpoint: str,
                        quarantine: str | None = None, counts: str | None = None,
@@ -85,14 +96,22 @@ def start_clean_stream(spark: SparkSession, source: str, raw_schema: T.StructTyp
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = reader.parquet(source)
     cols = [f.name for f in raw_schema.fields]
+    done: list[str] = []  # folders that this run has made for finished batches
 
     def each(batch, batch_id):
+        # a new batch starts only once the one before is in the checkpoint
+        while done:
+            remove(spark, done.pop())
+        staging = f"{checkpoint.rstrip('/')}/merges/batch={batch_id}"
+        made = not exists(spark, staging)
         # the batch is read once and used for the merge and the quarantine
         batch = batch.persist()
         try:
-            merge_batch(batch, batch_id, spec, store, quarantine, cols, counts, index)
+            merge_batch(batch, batch_id, spec, store, staging, quarantine, cols, counts, index)
         finally:
             batch.unpersist()
+        if made:
+            done.append(staging)
 
     w = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
