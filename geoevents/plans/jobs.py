@@ -10,6 +10,7 @@ as read back.
 from __future__ import annotations
 
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -366,6 +367,16 @@ def ingest_portal_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_pulls(lake(spark, tables_dir))
 
 
+def curate_landed_files(spark: SparkSession, tables_dir: str, filters: Sequence[str] = (), **settings) -> DataFrame:
+    """Land pulls and downloads as files, clean and tag them all, and return one event table.
+
+    ``filters`` are texts FIELD=VALUE for paged pulls; ``settings`` are the
+    lake's ``box``, ``boundary_file`` and ``cell``.
+    """
+    from geoevents.plans.landed import LandedLake, curated_events
+    return curated_events(LandedLake(lake(spark, tables_dir), filters, **settings))
+
+
 def resolve_fallback_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each portal resource, paging or file download, and the landed file name."""
     from geoevents.sources import portal as P

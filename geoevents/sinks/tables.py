@@ -92,13 +92,14 @@ def utc_now() -> _dt.datetime:
 
 
 def write_files_by_path(df: DataFrame, path_col: str, root: str, fmt: str,
-                        options: dict | None = None, repartition: bool = True) -> list[str]:
+                        options: dict | None = None, repartition: bool = True,
+                        replace: bool = False) -> list[str]:
     """Write the rows of each ``path_col`` value as one file at ``root/<value>``.
 
     One Spark job writes all groups (each group in one task, so one file per
     group), then each file is renamed into place.  This is how a pull or a
-    snapshot lands under its dated raw-zone name.  Returns the written
-    relative paths.
+    snapshot lands under its dated raw-zone name.  With ``replace``, a file
+    already there gives way.  Returns the written relative paths.
     """
     import uuid as _uuid
 
@@ -124,6 +125,8 @@ def write_files_by_path(df: DataFrame, path_col: str, root: str, fmt: str,
         dest = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{rel}")
         fs.mkdirs(dest.getParent())
         if parts:
+            if replace and fs.exists(dest):
+                fs.delete(dest, False)
             if len(parts) > 1 or not fs.rename(parts[0], dest):
                 raise OSError(f"cannot land {rel}: {len(parts)} part file(s) in {staging}/{d}")
             written.append(rel)
