@@ -21,7 +21,7 @@ def records_of(name: str, body: str):
         return [f["properties"] for f in json.loads(body)["features"]]
     if name.lower().endswith(".json"):
         return json.loads(body)
-    return list(csv.DictReader(io.StringIO(body.lstrip("﻿"), newline="")))
+    return list(csv.DictReader(io.StringIO(body.lstrip("\ufeff"), newline="")))
 
 
 def event(kind: str, record: dict):
