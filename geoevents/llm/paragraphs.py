@@ -1,19 +1,22 @@
-"""Passages that repeat across documents, by MinHash banding.
-
-Passages are taken at places that the text itself chooses: of every 32 runs
-of words in a row, the one with the smallest hash starts a passage of 20
-words.  A text of 51 words shared by two documents thus holds a passage that
-is taken in both.  Passages that share a band of MinHash values are compared
-by exact Jaccard similarity, and linked ones form clusters.
+"""Paragraphs and other passages that repeat across documents, by MinHash banding.
+
+Every line of at least 20 words is a passage.  For repeats inside longer
+lines and across lines there are also slices of 20 words, taken at places
+that the text itself chooses: of every 32 places in a row, the one with the
+smallest hash.  Any 51 words shared by two documents thus hold a slice that is
+taken in both.  Passages that share a band of MinHash values are compared by
+exact Jaccard similarity of their five-word runs, and linked ones form clusters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +26,6 @@ from geoevents.llm.frames import BATCH_BYTES, slices, text_bytes, written
 
 WORDS = 20
 SPREAD = 32
-SHINGLES = WORDS - RUN + 1
 #: Three bands of two values find 95 % of the pairs at similarity 0.8 and all equal ones.
 BANDS, ROWS = 3, 2
 SIMILARITY = 0.8
@@ -41,40 +43,58 @@ def smallest(x: np.ndarray, n: int, least=np.minimum) -> np.ndarray:
     return x
 
 
-def passages(texts: pa.Array, known: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first word, band and shingles of each passage and band of some texts.
+class Passages(NamedTuple):
+    """Passages of some texts, in text order; ``first`` counts words from the first text on, ``start`` from its own."""
 
-    A band that occurs again in the same text is left out.
-    """
-    hashes, before = word_hashes(texts, known)
+    row: np.ndarray
+    start: np.ndarray
+    first: np.ndarray
+    words: np.ndarray
+    ids: np.ndarray
+    bands: np.ndarray
+    runs: np.ndarray
+
+
+def passages(texts: pa.Array, known: list[np.ndarray]) -> Passages:
+    """All lines, slices and whole texts too short for slices; equal passages have equal ids."""
+    lines = pc.split_pattern(pc.fill_null(texts, ""), "\n")
+    hashes, ends = word_hashes(lines.values, known)
+    edges = np.append(0, ends)
+    begin, end = (x := edges[lines.offsets.to_numpy()])[:-1], x[1:]
     runs = joined(hashes, RUN)
     low = smallest(runs, SPREAD)
-    if len(low):
-        edge = np.zeros(SPREAD - 1, np.uint64)
-        best = smallest(np.concatenate([edge, low, edge]), SPREAD, np.maximum)
-        at = np.flatnonzero(runs == best[:len(runs)])
-    else:
-        at = np.arange(len(runs))[:1]
-    at = at[at + WORDS <= len(hashes)]
-    row = np.searchsorted(before, at, "right")
-    inside = at + WORDS <= before[row]
-    at, row = at[inside], row[inside]
-    shingles = runs[at[:, None] + np.arange(SHINGLES)]
-    least = [mixed(shingles * f).min(axis=1) if len(at) else at.astype(np.uint64) for f in FACTORS]
-    bands = np.concatenate([mixed(least[b * ROWS] * FACTORS[b] + least[b * ROWS + 1]) for b in range(BANDS)])
-    row, start, shingles = np.tile(row, BANDS), np.tile(at - np.append(0, before)[row], BANDS), np.tile(at, BANDS)
-    order = np.lexsort((start, bands, row))
+    low[np.arange(len(low)) + SPREAD + WORDS - 1 > np.repeat(end, end - begin)[:len(low)]] = 0  # runs on into the next text
+    edge = np.zeros(SPREAD - 1, np.uint64)
+    at = np.flatnonzero(runs == smallest(np.concatenate([edge, low, edge]), SPREAD, np.maximum)[:len(runs)])
+    short = end - begin < WORDS + SPREAD - 1
+    first = np.concatenate([at, edges[:-1], begin[short]])
+    words = np.concatenate([np.full(len(at), WORDS), np.diff(edges), (end - begin)[short]])
+    places = np.unique((first << 32 | words)[words >= WORDS])
+    first, words = places >> 32, places & 0xFFFFFFFF
+    row = np.searchsorted(end, first, "right")
+    cuts = np.stack([first, first + words - RUN + 1], axis=1)
+    least = [np.minimum.reduceat(np.append(mixed(runs * f), f), cuts.ravel())[::2] for f in FACTORS]
+    bands = np.stack([mixed(least[b * ROWS] * FACTORS[b] + least[b * ROWS + 1]) for b in range(BANDS)], axis=1)
+    total = np.append(np.uint64(0), np.cumsum(runs, dtype=np.uint64))
+    return Passages(row, first - begin[row], first, words, mixed(total[cuts[:, 1]] - total[cuts[:, 0]]), bands, runs)
+
+
+def first_in_text(row: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Places of the values that did not occur before in the same text."""
+    order = np.lexsort((values, row))
     new = np.ones(len(order), bool)
-    new[1:] = (np.diff(row[order]) != 0) | (bands[order][1:] != bands[order][:-1])
-    order = order[new]
-    return row[order], start[order], bands[order], runs[shingles[order, None] + np.arange(SHINGLES)]
+    new[1:] = (np.diff(row[order]) != 0) | (values[order][1:] != values[order][:-1])
+    return np.sort(order[new])
 
 
 def bands_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each band of each text, once."""
     known: list[np.ndarray] = []
     for batch in batches:
         for part in slices(batch, 0):
-            bands = passages(part.column(0), known)[2]
+            found = passages(part.column(0), known)
+            bands = found.bands.ravel()
+            bands = bands[first_in_text(np.repeat(found.row, BANDS), bands)]
             yield pa.RecordBatch.from_arrays([pa.array(bands.view(np.int64))], names=["band"])
 
 
@@ -88,64 +108,110 @@ def band_filter(bands: DataFrame):
     return bands.sparkSession.sparkContext.broadcast(bits.tobytes())
 
 
-def passages_with(sent):
-    """Rows (band, doc_id, start, id, shingles) for the bands in the filter; equal sets have equal ids."""
+def in_filter(bands: np.ndarray, sent) -> np.ndarray:
+    bits, place = np.frombuffer(sent.value, np.uint64), bands % np.uint64(FILTER_BITS)
+    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
+
+
+def places_with(sent):
+    """Rows (doc_id, start, end, id, bands) of the passages with a band in the filter, and those bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: list[np.ndarray] = []
-        bits = np.frombuffer(sent.value, np.uint64)
         for batch in batches:
             for part in slices(batch, 1):
-                row, start, bands, shingles = passages(part.column(1), known)
-                place = bands % np.uint64(FILTER_BITS)
-                at = np.flatnonzero((bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1))
-                sets = np.sort(shingles[at].astype(np.uint32), axis=1)
-                ids = np.zeros(len(at), np.uint64)
-                for column in sets.T:
-                    ids = mixed(ids * FACTORS[0] + column)
+                found = passages(part.column(1), known)
+                hit = in_filter(found.bands, sent)
+                at = np.flatnonzero(hit.any(axis=1))
+                at = at[first_in_text(found.row[at], found.ids[at])]
+                bands = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(hit[at].sum(axis=1))), pa.int32()),
+                                                 pa.array(found.bands[at][hit[at]].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(bands[at].view(np.int64)), part.column(0).take(pa.array(row[at])),
-                     pa.array(start[at], pa.int64()), pa.array(ids.view(np.int64)),
-                     pa.array([s.tobytes() for s in sets], pa.binary())],
-                    names=["band", "doc_id", "start", "id", "shingles"])
+                    [part.column(0).take(pa.array(found.row[at])), pa.array(found.start[at], pa.int64()),
+                     pa.array((found.start + found.words)[at], pa.int64()), pa.array(found.ids[at].view(np.int64)), bands],
+                    names=["doc_id", "start", "end", "id", "bands"])
+
+    return run
+
+
+def sets_with(sent):
+    """Rows (band, id, shingles) for the bands in the filter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: list[np.ndarray] = []
+        for batch in batches:
+            for part in slices(batch, 0):
+                found = passages(part.column(0), known)
+                at, band = np.nonzero(in_filter(found.bands, sent))
+                bands = found.bands[at, band]
+                new = first_in_text(found.ids[at], bands)
+                at, bands = at[new], bands[new]
+                size = found.words[at] - RUN + 1
+                ends = np.cumsum(size)
+                shingles = found.runs[np.arange(size.sum()) + np.repeat(found.first[at] - ends + size, size)].astype(np.uint32)
+                sets = pa.Array.from_buffers(pa.large_binary(), len(at), [
+                    None, pa.py_buffer(np.append(0, 4 * ends).astype(np.int64)), pa.py_buffer(shingles)])
+                yield pa.RecordBatch.from_arrays([pa.array(bands.view(np.int64)), pa.array(found.ids[at].view(np.int64)),
+                                                  sets.cast(pa.binary())], names=["band", "id", "shingles"])
 
     return run
 
 
-def similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Which pairs of sets, one in each row and sorted, have at least SIMILARITY."""
-    own, other = [np.concatenate([np.ones((len(x), 1), bool), x[:, 1:] != x[:, :-1]], axis=1) for x in (a, b)]
-    shared = ((a[:, :, None] == b[:, None, :]).any(axis=2) & own).sum(axis=1)
-    return shared >= SIMILARITY * (own.sum(axis=1) + other.sum(axis=1) - shared)
+def distinct_shingles(sets: pa.Array) -> np.ndarray:
+    """Number of the set and shingle as one value each, sorted."""
+    data, at = text_bytes(sets)
+    number = np.repeat(np.arange(len(sets), dtype=np.uint64), np.diff(at) // 4)
+    return np.unique(number << np.uint64(32) | data.view(np.uint32))
+
+
+def sizes(keys: np.ndarray, n: int) -> np.ndarray:
+    return np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=n)
+
+
+def similar(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """Which pairs of sets, one from each array, have at least SIMILARITY."""
+    own, other = distinct_shingles(a), distinct_shingles(b)
+    shared = sizes(np.intersect1d(own, other, assume_unique=True), len(a))
+    return shared >= SIMILARITY * (sizes(own, len(a)) + sizes(other, len(a)) - shared)
 
 
-def linked(ids: np.ndarray, sets: np.ndarray) -> Iterator[np.ndarray]:
+def linked(ids: np.ndarray, sets: pa.Array) -> Iterator[np.ndarray]:
     """Links that connect all similar sets of one band, fewer than there are sets."""
-    queue = []
-    while len(ids):
+    keys = distinct_shingles(sets)
+    size = sizes(keys, len(ids))
+    number, shingles = (keys >> np.uint64(32)).astype(np.int64), keys.astype(np.uint32)
+    own = np.split(shingles, np.cumsum(size)[:-1])
+    rest, queue = np.ones(len(ids), bool), []
+    while rest.any():
         if not queue:
-            queue, ids, sets = [(ids[0], sets[0])], ids[1:], sets[1:]
+            queue = [int(rest.argmax())]
+            rest[queue] = False
             continue
-        one, own = queue.pop()
-        hit = similar(np.broadcast_to(own, sets.shape), sets)
-        yield np.stack([np.full(hit.sum(), one), ids[hit]])
-        queue += zip(ids[hit], sets[hit])
-        ids, sets = ids[~hit], sets[~hit]
+        one = queue.pop()
+        shared = np.bincount(number[np.isin(shingles, own[one])], minlength=len(ids))
+        hit = np.flatnonzero(rest & (shared >= SIMILARITY * (size + size[one] - shared)))
+        if len(hit):
+            yield np.stack([np.full(len(hit), ids[one]), ids[hit]])
+            queue += hit.tolist()
+            rest[hit] = False
+            left = rest[number]
+            number, shingles = number[left], shingles[left]
 
 
 def links_in_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From distinct rows (band, id, shingles) sorted by band: links a, b between similar sets."""
-    band, ids, sets = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, SHINGLES), np.uint32)
+    band, ids, sets = np.zeros(0, np.int64), np.zeros(0, np.int64), pa.array([], pa.large_binary())
     for batch in chain(batches, [None]):
         if batch is not None:
             band, ids = np.append(band, batch.column(0).to_numpy()), np.append(ids, batch.column(1).to_numpy())
-            sets = np.concatenate([sets, text_bytes(batch.column(2))[0].view(np.uint32).reshape(-1, SHINGLES)])
+            sets = pa.concat_arrays([sets, batch.column(2).cast(pa.large_binary())])
         done = len(band) if batch is None else int(np.searchsorted(band == band[-1:], True)) if len(band) else 0
         start = np.flatnonzero(np.append(True, band[1:done] != band[:max(done - 1, 0)])[:done])
         size = np.diff(np.append(start, done))
-        pair = start[size == 2]
-        hit = pair[similar(sets[pair], sets[pair + 1])]
-        out = [np.stack([ids[hit], ids[hit + 1]])]
+        out = [np.zeros((2, 0), np.int64)]
+        if len(pair := start[size == 2]):
+            hit = pair[similar(sets.take(pa.array(pair)), sets.take(pa.array(pair + 1)))]
+            out.append(np.stack([ids[hit], ids[hit + 1]]))
         for s, n in zip(start[size > 2].tolist(), size[size > 2].tolist()):
             out += linked(ids[s:s + n], sets[s:s + n])
         a, b = np.concatenate(out, axis=1)
@@ -159,24 +225,25 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     One row per document and cluster of passages: ``doc_id``, ``passage_id``,
     ``first_doc_id`` (the smallest id in the cluster, whose copy is the one
     to keep), ``spans`` (word ranges, end exclusive) and ``removed``.  Null
-    and short texts have no passage, and rows without an id take no part.  What
-    a document repeats within itself is listed once.
+    texts and those under 20 words have no passage, and rows without an id take
+    no part.  What a document repeats within itself is listed once.
     """
     spark = docs.sparkSession
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    schema = f"band long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, id long, shingles binary"
     common = docs.select("text").mapInArrow(bands_of, "band long").groupBy("band").count().where("count > 1")
-    found = written(docs.mapInArrow(passages_with(band_filter(common)), schema).drop("shingles"), "passages")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, end long, id long, bands array<long>"
+    found = written(docs.mapInArrow(places_with(band_filter(common)), schema), "passages")
     # Sets are compared only where a band holds different ones, so only those are shuffled.
-    mixed_bands = found.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b")
-    sets = docs.mapInArrow(passages_with(band_filter(mixed_bands)), schema)
+    mixed_bands = (found.select(F.explode("bands").alias("band"), "id").groupBy("band")
+                   .agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b"))
+    sets = docs.select("text").mapInArrow(sets_with(band_filter(mixed_bands)), "band long, id long, shingles binary")
     links = (sets.groupBy("band", "id").agg(F.first("shingles").alias("shingles")).repartition("band")
              .sortWithinPartitions("band", "id").mapInArrow(links_in_bands, "a long, b long"))
     roots = connected_components(links)
-    members = (found.select("doc_id", "start", "id").distinct().join(roots.withColumnRenamed("node", "id"), "id", "left")
+    members = (found.drop("bands").join(roots.withColumnRenamed("node", "id"), "id", "left")
                .groupBy(F.coalesce("root", "id").alias("passage_id"), "doc_id")
-               .agg(F.sort_array(F.collect_set(F.array(F.col("start"), F.col("start") + WORDS))).alias("spans")))
+               .agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")))
     members = written(members, "passage-members")
     shared = members.groupBy("passage_id").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n"))
     return members.join(shared.where("n > 1"), "passage_id").select(
