@@ -123,7 +123,6 @@ def places_with(sent):
                 found = passages(part.column(1), known)
                 hit = in_filter(found.bands, sent)
                 at = np.flatnonzero(hit.any(axis=1))
-                at = at[first_in_text(found.row[at], found.ids[at])]
                 bands = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(hit[at].sum(axis=1))), pa.int32()),
                                                  pa.array(found.bands[at][hit[at]].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
@@ -226,7 +225,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``first_doc_id`` (the smallest id in the cluster, whose copy is the one
     to keep), ``spans`` (word ranges, end exclusive) and ``removed``.  Null
     texts and those under 20 words have no passage, and rows without an id take
-    no part.  What a document repeats within itself is listed once.
+    no part.  Every place of a passage in a document is listed.
     """
     spark = docs.sparkSession
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
