@@ -6,6 +6,8 @@ that the text itself chooses: of every 32 places in a row, the one with the
 smallest hash.  Any 51 words shared by two documents thus hold a slice that is
 taken in both.  Passages that share a band of MinHash values are compared by
 exact Jaccard similarity of their five-word runs, and linked ones form clusters.
+Slices are then extended on both sides as far as two documents agree; 32 words
+are enough for that, since the next slice begins within them if more agrees.
 """
 
 from __future__ import annotations
@@ -53,6 +55,8 @@ class Passages(NamedTuple):
     ids: np.ndarray
     bands: np.ndarray
     runs: np.ndarray
+    hashes: np.ndarray
+    after: np.ndarray  # words between the passage and the end of its text
 
 
 def passages(texts: pa.Array, known: list[np.ndarray]) -> Passages:
@@ -76,7 +80,21 @@ def passages(texts: pa.Array, known: list[np.ndarray]) -> Passages:
     least = [np.minimum.reduceat(np.append(mixed(runs * f), f), cuts.ravel())[::2] for f in FACTORS]
     bands = np.stack([mixed(least[b * ROWS] * FACTORS[b] + least[b * ROWS + 1]) for b in range(BANDS)], axis=1)
     total = np.append(np.uint64(0), np.cumsum(runs, dtype=np.uint64))
-    return Passages(row, first - begin[row], first, words, mixed(total[cuts[:, 1]] - total[cuts[:, 0]]), bands, runs)
+    ids = mixed(total[cuts[:, 1]] - total[cuts[:, 0]])
+    return Passages(row, first - begin[row], first, words, ids, bands, runs, hashes, end[row] - first - words)
+
+
+def around(found: Passages, at: np.ndarray) -> pa.Array:
+    """The SPREAD words before each slice, nearest first, and those after it; zero outside the text, null for lines."""
+    chosen, k = at[found.words[at] == WORDS], np.arange(SPREAD)
+    first = found.first[chosen, None]
+    place = np.concatenate([first - 1 - k, first + WORDS + k], axis=1)
+    inside = np.concatenate([k < found.start[chosen, None], k < found.after[chosen, None]], axis=1)
+    near = np.where(inside, found.hashes[np.where(inside, place, 0)].astype(np.uint32), np.uint32(0))
+    ends = np.cumsum(found.words[at] == WORDS) * near.itemsize * 2 * SPREAD
+    words = pa.Array.from_buffers(pa.large_binary(), len(at), [
+        None, pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(near)]).cast(pa.binary())
+    return pc.if_else(pa.array(found.words[at] == WORDS), words, pa.scalar(None, pa.binary()))
 
 
 def first_in_text(row: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -114,7 +132,7 @@ def in_filter(bands: np.ndarray, sent) -> np.ndarray:
 
 
 def places_with(sent):
-    """Rows (doc_id, start, end, id, bands) of the passages with a band in the filter, and those bands."""
+    """Rows (doc_id, start, end, id, bands, around) of the passages with a band in the filter, and those bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: list[np.ndarray] = []
@@ -127,8 +145,8 @@ def places_with(sent):
                                                  pa.array(found.bands[at][hit[at]].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(found.row[at])), pa.array(found.start[at], pa.int64()),
-                     pa.array((found.start + found.words)[at], pa.int64()), pa.array(found.ids[at].view(np.int64)), bands],
-                    names=["doc_id", "start", "end", "id", "bands"])
+                     pa.array((found.start + found.words)[at], pa.int64()), pa.array(found.ids[at].view(np.int64)), bands,
+                     around(found, at)], names=["doc_id", "start", "end", "id", "bands", "around"])
 
     return run
 
@@ -218,6 +236,21 @@ def links_in_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         band, ids, sets = band[done:], ids[done:], sets[done:]
 
 
+def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Moves start and end as far as the words around a slice and around its copy agree, and drops both columns."""
+    for batch in batches:
+        start, end = (batch.column(batch.schema.get_field_index(c)).to_numpy().copy() for c in ("start", "end"))
+        words, copy = batch.column("around"), batch.column("copy")
+        at = np.flatnonzero(pc.and_(words.is_valid(), copy.is_valid()).to_numpy(zero_copy_only=False))
+        a, b = (text_bytes(x.take(pa.array(at)))[0].view(np.uint32).reshape(-1, 2, SPREAD) for x in (words, copy))
+        agree = np.logical_and.accumulate((a == b) & (a != 0), axis=2).sum(axis=2)
+        start[at] -= agree[:, 0]
+        end[at] += agree[:, 1]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("passage_id", "doc_id", "first_doc_id")), pa.array(start), pa.array(end)],
+            names=["passage_id", "doc_id", "first_doc_id", "start", "end"])
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages that occur, alike or nearly so, in more than one document.
 
@@ -225,13 +258,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``first_doc_id`` (the smallest id in the cluster, whose copy is the one
     to keep), ``spans`` (word ranges, end exclusive) and ``removed``.  Null
     texts and those under 20 words have no passage, and rows without an id take
-    no part.  Every place of a passage in a document is listed.
+    no part.  Every place of a passage in a document is listed, as far as it
+    agrees with the copy to keep, or that copy with the one of the largest id.
     """
     spark = docs.sparkSession
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     common = docs.select("text").mapInArrow(bands_of, "band long").groupBy("band").count().where("count > 1")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, end long, id long, bands array<long>"
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, start long, end long, id long, bands array<long>, around binary"
     found = written(docs.mapInArrow(places_with(band_filter(common)), schema), "passages")
     # Sets are compared only where a band holds different ones, so only those are shuffled.
     mixed_bands = (found.select(F.explode("bands").alias("band"), "id").groupBy("band")
@@ -240,10 +275,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     links = (sets.groupBy("band", "id").agg(F.first("shingles").alias("shingles")).repartition("band")
              .sortWithinPartitions("band", "id").mapInArrow(links_in_bands, "a long, b long"))
     roots = connected_components(links)
-    members = (found.drop("bands").join(roots.withColumnRenamed("node", "id"), "id", "left")
-               .groupBy(F.coalesce("root", "id").alias("passage_id"), "doc_id")
-               .agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")))
-    members = written(members, "passage-members")
-    shared = members.groupBy("passage_id").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n"))
-    return members.join(shared.where("n > 1"), "passage_id").select(
-        "doc_id", "passage_id", "first_doc_id", "spans", (F.col("doc_id") != F.col("first_doc_id")).alias("removed"))
+    places = found.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
+        F.coalesce("root", "id").alias("passage_id"), "doc_id", "start", "end", "around")
+    place = F.struct("doc_id", "start")
+    shared = (places.groupBy("passage_id").agg(
+        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"),
+        F.min_by("around", place).alias("first_around"), F.max_by("around", place).alias("last_around"))
+        .where("first_doc_id != last_doc_id"))
+    copy = F.when(F.col("doc_id") == F.col("first_doc_id"), F.col("last_around")).otherwise(F.col("first_around"))
+    return (places.join(shared, "passage_id")
+            .select("passage_id", "doc_id", "first_doc_id", "start", "end", "around", copy.alias("copy"))
+            .mapInArrow(extended, f"passage_id long, doc_id {kind}, first_doc_id {kind}, start long, end long")
+            .groupBy("passage_id", "doc_id", "first_doc_id")
+            .agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
+            .select("doc_id", "passage_id", "first_doc_id", "spans",
+                    (F.col("doc_id") != F.col("first_doc_id")).alias("removed")))
