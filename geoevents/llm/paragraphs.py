@@ -31,6 +31,8 @@ SPREAD = 32
 #: Three bands of two values find 95 % of the pairs at similarity 0.8 and all equal ones.
 BANDS, ROWS = 3, 2
 SIMILARITY = 0.8
+#: Different passages of one band that a task compares at a time.
+BLOCK = 1024
 #: Size of the filter for bands that occur once; a full filter costs time, not results.
 FILTER_BITS = 1 << 25
 FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -215,6 +217,17 @@ def linked(ids: np.ndarray, sets: pa.Array) -> Iterator[np.ndarray]:
             number, shingles = number[left], shingles[left]
 
 
+def in_blocks(sets: DataFrame, counts: DataFrame, block: int = BLOCK) -> DataFrame:
+    """The sets with each band of more than ``block`` dealt out, one group in ``band`` for each pair of blocks."""
+    large = written(counts.where(F.col("n") > block).select("band", F.ceil(F.col("n") / block).alias("blocks")), "large-bands")
+    own, other = F.pmod(F.xxhash64("id"), "blocks"), F.col("other")
+    group = F.when(F.col("blocks").isNull(), F.col("band")).otherwise(
+        F.xxhash64("band", F.least(own, other), F.greatest(own, other)))
+    return (sets.join(large, "band", "left")
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1)))
+            .select(group.alias("band"), "id", "shingles"))
+
+
 def links_in_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From distinct rows (band, id, shingles) sorted by band: links a, b between similar sets."""
     band, ids, sets = np.zeros(0, np.int64), np.zeros(0, np.int64), pa.array([], pa.large_binary())
@@ -269,11 +282,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     schema = f"doc_id {kind}, start long, end long, id long, bands array<long>, around binary"
     found = written(docs.mapInArrow(places_with(band_filter(common)), schema), "passages")
     # Sets are compared only where a band holds different ones, so only those are shuffled.
-    mixed_bands = (found.select(F.explode("bands").alias("band"), "id").groupBy("band")
-                   .agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b"))
+    mixed_bands = written(found.select(F.explode("bands").alias("band"), "id").distinct()
+                          .groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "mixed-bands")
     sets = docs.select("text").mapInArrow(sets_with(band_filter(mixed_bands)), "band long, id long, shingles binary")
-    links = (sets.groupBy("band", "id").agg(F.first("shingles").alias("shingles")).repartition("band")
-             .sortWithinPartitions("band", "id").mapInArrow(links_in_bands, "a long, b long"))
+    sets = sets.groupBy("band", "id").agg(F.first("shingles").alias("shingles"))
+    links = (in_blocks(sets, mixed_bands).repartition("band").sortWithinPartitions("band", "id")
+             .mapInArrow(links_in_bands, "a long, b long"))
     roots = connected_components(links)
     places = found.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
         F.coalesce("root", "id").alias("passage_id"), "doc_id", "start", "end", "around")
