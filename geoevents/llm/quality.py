@@ -9,6 +9,8 @@ expressions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,20 @@ TOLERANCE = {"word_length": 0.1, "symbols": 0.05, "capitals": 0.1, "repeats": 0.
 CORE = 0.75
 CONSISTENCY = 1.485
 STEPS = 4
-#: Squared distance beyond which a document is rejected.
-CUTOFF = 60.0
+#: Share of normal documents that may be rejected.
+TAIL = 1e-5
+
+
+def chi_square_limit(tail: float) -> float:
+    """The value that a chi-square variable with four degrees of freedom exceeds with probability ``tail``."""
+    x = 0.0
+    for _ in range(100):  # solves exp(-x / 2) * (1 + x / 2) = tail
+        x = 2 * (math.log1p(x / 2) - math.log(tail))
+    return x
+
+
+#: Squared distance of the four statistics beyond which a document is rejected.
+CUTOFF = chi_square_limit(TAIL)
 
 
 def measure(docs: DataFrame) -> DataFrame:
