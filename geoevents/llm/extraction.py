@@ -3,7 +3,8 @@
 A page is read as a stream of parser events into lines, one per block.  The
 ratio of text to tags of each line is smoothed with a Gaussian, and the lines
 above a threshold mark the content.  The smallest part of the page around
-nearly all of their text is the article; its short lines belong to it too.
+nearly all of their text is widened to the article or main element around it,
+or else as long as that adds nothing but content.  All its lines are the text.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ CUT_OFF = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
 #: Standard deviation of the smoothing, in lines, and its window.
 SIGMA = 1.0
 KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SIGMA) ** 2)
-#: Share of the marked text that the article must hold.
+#: Share of the marked text that the smallest part must hold.
 SHARE = 0.9
 
 
@@ -50,6 +51,7 @@ class Lines(HTMLParser):
         self.tags = 0
         self.open: list[tuple[str, bool, tuple[int, ...]]] = [("", False, ())]
         self.parts = 0
+        self.kinds: dict[int, str] = {}
 
     def end_line(self) -> None:
         if line := " ".join("".join(self.text).split()):
@@ -69,6 +71,7 @@ class Lines(HTMLParser):
             self.parts += 1
             if tag in PARTS:
                 path = (*path, self.parts)
+                self.kinds[self.parts] = tag
             self.open.append((tag, skip or hidden or tag in SKIPPED or ("hidden", None) in attrs, path))
 
     def handle_startendtag(self, tag, attrs):
@@ -89,6 +92,20 @@ class Lines(HTMLParser):
             self.text.append(data)
 
 
+def widened(page: Lines, part: int, content: np.ndarray) -> int:
+    """The innermost article around the part, or else main element, or else the largest part that adds only content."""
+    path = next(path for _, _, path in page.lines if part in path)
+    path = path[:path.index(part) + 1]
+    for kind in ("article", "main"):
+        if found := [p for p in path if page.kinds[p] == kind]:
+            return found[-1]
+    for outer in reversed(path):
+        if any(not ok and outer in around and part not in around for (_, _, around), ok in zip(page.lines, content)):
+            break
+        part = outer
+    return part
+
+
 def main_text(html: str) -> str:
     """The article's lines, in page order; empty if there are none."""
     page = Lines()
@@ -101,12 +118,15 @@ def main_text(html: str) -> str:
     ratio = length / np.array([max(1, tags) for _, tags, _ in page.lines])
     edge = np.pad(ratio, 3, mode="edge")
     smooth = np.convolve(edge, KERNEL / KERNEL.sum(), mode="valid")
-    marked = np.where(smooth >= smooth.mean() - smooth.std(), length, 0.0)
+    limit = smooth.mean() - smooth.std()
+    marked = np.where(smooth >= limit, length, 0.0)
     held: dict[int, float] = {}
     for (_, _, path), n in zip(page.lines, marked):
         for part in path:
             held[part] = held.get(part, 0.0) + n
     article = max((p for p, n in held.items() if n >= SHARE * marked.sum()), default=None)
+    if article is not None:
+        article = widened(page, article, np.maximum(smooth, ratio) >= limit)
     return "\n".join(text for text, _, path in page.lines if article is None or article in path)
 
 
