@@ -11,8 +11,8 @@ from secrets import token_bytes
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoevents.llm import (credentials, decontamination, extraction, language, packing, paragraphs, pseudonyms,
-                           quality, simhash, warc)
+from geoevents.llm import (credentials, decontamination, extraction, language, minhash, packing, paragraphs,
+                           pseudonyms, quality, simhash, warc)
 from geoevents.sources.tables import read_table
 
 #: Words of a shingle and bits that may differ between near-duplicates.
@@ -108,3 +108,8 @@ def pseudonymise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = spark.conf.get(PSEUDONYM_KEY, None)
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymise(documents, key.encode() if key else token_bytes(32))
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of documents with mostly the same word pairs that each document belongs to."""
+    return minhash.similar_documents(read_table(spark, tables_dir, "documents"), words=2)
