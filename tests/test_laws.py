@@ -55,7 +55,7 @@ def test_upsert_laws(spark, medium):
 
 def test_backfill_replaces_only_its_range(spark, medium):
     out = J.rescore_period_backfill(spark, medium)
-    full = J._counts(spark, medium)
+    full = J.area_month_counts(spark, medium)
     inside = out.where(F.col("period").between("2020-01", "2020-12"))
     want = SC.score(full).where(F.col("period").between("2020-01", "2020-12"))
     assert inside.exceptAll(want.select(*inside.columns)).count() == 0
