@@ -384,6 +384,12 @@ def resolve_fallback_downloads(spark: SparkSession, tables_dir: str) -> DataFram
     return P.resolve_downloads(lk.raw("portal_resources"), lk.raw("portal_replies"))
 
 
+def fetch_resource_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files landed per month for resources that cannot be paged, and the resources that failed."""
+    from geoevents.plans.pulls import land_recorded_files
+    return land_recorded_files(lake(spark, tables_dir))
+
+
 def portal_pull_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per portal pull: requests, failures, repeated and short pages, skipped rows, completion."""
     from geoevents.sources import portal as P

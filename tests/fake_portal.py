@@ -2,6 +2,7 @@
 
 The transport argument is a JSON file holding made-up records and an
 optional per-reply row limit that imitates servers returning short pages.
+Replies to offsets in one of the ``broken`` ranges are cut off.
 Every request is also appended to a log file next to it.
 """
 
@@ -11,13 +12,12 @@ import json
 
 
 def transport(request: dict, path: str) -> str:
-    if request["action"] == "download":
-        name = request["url"].rsplit("/", 1)[-1].split("?")[0]
-        return f"made-up file body of {name}\n"
     with open(path) as f:
         data = json.load(f)
     with open(path + ".log", "a") as log:
         log.write(json.dumps(request) + "\n")
+    if any(a <= int(request["offset"]) < b and int(request["limit"]) for a, b in data.get("broken", [])):
+        return '{"success": true, "result": {"records": [{"_id": '
     if request["action"] != "datastore_search":
         return json.dumps({"success": False, "error": {"message": "unknown action"}})
     rows = sorted(data["records"], key=lambda r: r["_id"])
