@@ -16,6 +16,8 @@ def transport(request: dict, path: str) -> str:
         data = json.load(f)
     with open(path + ".log", "a") as log:
         log.write(json.dumps(request) + "\n")
+    if request["action"] == "resource_show":
+        return json.dumps({"success": True, "result": {"url": data.get("url")}})
     if any(a <= int(request["offset"]) < b and int(request["limit"]) for a, b in data.get("broken", [])):
         return '{"success": true, "result": {"records": [{"_id": '
     if request["action"] != "datastore_search":

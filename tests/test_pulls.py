@@ -1,5 +1,6 @@
 """Pulls and file transfers over stand-ins; records and files are made up for the tests."""
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -7,7 +8,8 @@ import tempfile
 import pytest
 
 from geoevents.plans import jobs as J
-from geoevents.plans.pulls import fetch_files, gaps, pull_resource
+from geoevents.plans.lake import Lake
+from geoevents.plans.pulls import Asking, fetch_files, gaps, ingest_resource, pull_resource, repair_pulls
 from geoevents.sources.transfer import BrokenTransfer, http_chunks, land
 
 
@@ -19,9 +21,12 @@ def portal(n: int, **more) -> str:
     return path
 
 
+def asking(path: str) -> Asking:
+    return Asking("tests.fake_portal:transport", path, page=100, times=2, pause=0.0)
+
+
 def pull(spark, path, root, **more):
-    return pull_resource(spark, "r1", "crime", root, "tests.fake_portal:transport", path, page=100, file_records=250,
-                         times=2, pause=0.0, **more)
+    return pull_resource(spark, "r1", "crime", root, asking(path), file_records=250, **more)
 
 
 def landed(path: str) -> list[dict]:
@@ -30,12 +35,12 @@ def landed(path: str) -> list[dict]:
 
 def asked(path: str) -> list[dict]:
     with open(path + ".log") as f:
-        return [r for r in map(json.loads, f) if r["limit"]]
+        return [r for r in map(json.loads, f) if r.get("limit")]
 
 
 def test_a_failed_pull_goes_on_with_what_is_missing(spark, tmp_path):
     path = portal(1000, server_cap=40, broken=[[370, 450]])
-    with pytest.raises(RuntimeError, match="resource r1.*370 to 500"):
+    with pytest.raises(RuntimeError, match="resource r1.*from record 370 on"):
         pull(spark, path, str(tmp_path))
     with open(path) as f:
         mended = json.load(f) | {"broken": []}
@@ -62,6 +67,41 @@ def test_filters_choose_records_and_folder(spark, tmp_path):
     assert pull(spark, path, str(tmp_path), filters=["PDQ=none"]).landed == 0
 
 
+def test_a_resource_without_pages_lands_as_its_file(spark, tmp_path):
+    source = tmp_path / "a b+c.csv"
+    source.write_bytes(b"x\r\n1\r\n")
+    url = f"file://{tmp_path}/a%20b+c.csv?v=1"
+    opened = lambda row: http_chunks({"url": row["url"].split("?")[0]})
+    root = str(tmp_path / "out")
+    path = ingest_resource(spark, "r1", "x", root, asking(portal(0, url=url)), opened)
+    assert path.endswith("/a b+c.csv") and open(path, "rb").read() == source.read_bytes()
+    assert len(landed(ingest_resource(spark, "r1", "x", root, asking(portal(5, url=url)), opened))) == 5
+    with pytest.raises(RuntimeError, match="r1 has neither"):
+        ingest_resource(spark, "r1", "x", root, asking(portal(0)), opened)
+
+
+def test_repairs_request_only_what_pulls_lack(spark, tmp_path):
+    def reply(n, pull, offset, count, total, status=200):
+        records = [{"_id": i + 1} for i in range(offset, offset + count)]
+        body = json.dumps({"success": True, "result": {"total": total, "records": records}})
+        return n, pull, "r1", offset, 100, None, dt.datetime(2024, 1, 1, 0, n), status, body
+    rows = [reply(1, 7, 0, 40, 300), reply(2, 7, 100, 100, 300), reply(3, 7, 200, 0, 300, 500), reply(4, 8, 0, 9, 9, 500),
+            reply(5, 9, 0, 100, 100)]
+    spark.createDataFrame(rows, "reply_id long, pull_id long, resource_id string, request_offset long, request_limit int, "
+                                "filters string, fetched_at timestamp, http_status int, body string"
+                          ).write.parquet(str(tmp_path / "portal_replies.parquet"))
+    lake, path = Lake(spark, str(tmp_path), root=str(tmp_path / "lake")), portal(300, broken=[[200, 230]])
+    left = repair_pulls(lake, asking(path), file_records=30)
+    assert {(r.pull_id, r.from_offset, r.missing_rows) for r in left.collect()} == {(7, 200, 30), (8, 0, None)}
+    with open(path) as f:
+        mended = json.load(f) | {"broken": []}
+    with open(path, "w") as f:
+        json.dump(mended, f)
+    assert repair_pulls(lake, asking(path), file_records=30).count() == 0
+    files = [f"{tmp_path}/lake/repairs/7/{name}" for name in os.listdir(tmp_path / "lake/repairs/7")]
+    assert sorted(json.loads(line)["_id"] - 1 for f in files for line in open(f)) == [*range(40, 100), *range(200, 300)]
+
+
 def test_gaps():
     assert gaps(10, []) == [(0, 10)] and gaps(10, [(0, 10)]) == [] and gaps(0, []) == []
     assert gaps(10, [(6, 8), (0, 2), (1, 3)]) == [(3, 6), (8, 10)] and gaps(5, [(0, 2), (7, 9)]) == [(2, 5)]
