@@ -66,7 +66,8 @@ def header(name: str) -> Column:
 def scan(spark: SparkSession, folder: str) -> DataFrame:
     """What lies between the version lines of the archives, numbered in order within each split."""
     return spark.read.option("lineSep", VERSION).text(folder).select(
-        F.col("value").cast("binary").alias("value"), F.col("_metadata.file_path").alias("file"),
+        F.col("value").cast("binary").alias("value"), F.unhex(F.sha1("value")).alias("mark"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"))
 
 
@@ -90,7 +91,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     declared = F.regexp_extract("head", r"(?i)(?:^|\r\n)Content-Length:\s*(\d{1,18})", 1).try_cast("long")
     parts = written(
-        scan(spark, folder).select("file", "split", "row", (F.octet_length("value") + len(VERSION)).alias("size"),
+        scan(spark, folder).select("file", "split", "row", "mark", (F.octet_length("value") + len(VERSION)).alias("size"),
                                    *[c.alias(n) for n, c in measures(F.col("value")).items()])
         .withColumn("whole", F.octet_length("head") + declared + 2 * len(BREAK) + len(VERSION)), "archive-pieces")
     before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
@@ -104,7 +105,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         .select("file", "split", "row", "at", "next", (F.col("whole") == F.col("size")).alias("single")), "places")
     found = written(reachable(places), "archive-records")
     # Few or none: written apart, so that the join below need not shuffle whole records.
-    cut = written(found.where("not record or not coalesce(single, false)"), "cut-records")
+    cut = written(found.where("not record or not coalesce(single, false)").join(parts.select("row", "mark"), "row"), "cut-records")
     records = parts.join(found.where("record and single").select("row", "at"), "row").unionByName(
         rejoined(scan(spark, folder), cut), allowMissingColumns=True)
     return records.select(*record_columns())
@@ -139,12 +140,18 @@ def reachable(places: DataFrame) -> DataFrame:
 
 
 def rejoined(scanned: DataFrame, cut: DataFrame) -> DataFrame:
-    """Records whose payload holds version lines, put together from their pieces."""
+    """Records whose payload holds version lines, put together from their pieces.
+
+    Pieces are found again by their content: where a new scan splits the
+    files, and so numbers its rows, may differ from the first.
+    """
     order = Window.partitionBy("file").orderBy("at")
     owner = F.last(F.when(F.col("record"), F.struct("at", "next")), ignorenulls=True).over(order)
     cut = (cut.withColumn("owner", owner).where("at >= owner.at and at < owner.next")
-           .select("row", "at", F.col("owner.at").alias("owner")))
-    whole = (scanned.select("file", "row", "value").join(cut, "row").groupBy("file", "owner")
+           .select("file", "mark", "at", F.col("owner.at").alias("owner")))
+    values = (scanned.select("mark", "value").join(cut.select("mark").distinct(), "mark")
+              .groupBy("mark").agg(F.first("value").alias("value")))
+    whole = (cut.join(values, "mark").groupBy("file", "owner")
              .agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("parts")))
     record = F.array_join(F.transform("parts", lambda p: p["value"].cast("string")), VERSION).cast("binary")
     return whole.select("file", F.col("owner").alias("at"), record.alias("record")).select(
