@@ -121,6 +121,12 @@ def export_served_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_export(spark, path)
 
 
+def score_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each borough's monthly score, with the days between which it held."""
+    from geoevents.plans.revisions import score_history
+    return score_history(lake(spark, tables_dir))
+
+
 def area_score_colour_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months in which a borough's safety colour changed from its previous month, for alerts."""
     return SC.colour_changes(_scores(spark, tables_dir))
