@@ -192,6 +192,12 @@ def boundary_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
             .unionByName(A.code_changes(lk.tagged("accidents"), new, "accidents")))
 
 
+def apply_boundary_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next boundary release applied to the lake: events and scores per borough and month before and after."""
+    from geoevents.plans.releases import apply_release
+    return apply_release(lake(spark, tables_dir), BOROUGHS_NEXT)[1]
+
+
 def area_event_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crimes per square degree of each borough, to compare areas of different size."""
     from geoevents.operators import analytics as A

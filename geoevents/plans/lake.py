@@ -157,13 +157,17 @@ class Lake:
     def tagged_zone(self, dataset: str) -> str:
         return f"curated/{dataset}_areas"
 
+    def located(self, dataset: str) -> DataFrame:
+        """Curated events with their area and grid cell."""
+        return S.tag_areas(self.curated(dataset), self.index(), self.cell)
+
     def build_tagged(self, dataset: str) -> int:
         """Tag one curated dataset with areas and grid cells; returns rows written."""
         zone = self.tagged_zone(dataset)
         with self._lock:
             origin = self.landed_state(RAW_TABLES[dataset], "boundary_files")
             source = self.curated_path(dataset)
-            rows = self._write_monthly(zone, S.tag_areas(self.curated(dataset), self.index(), self.cell))
+            rows = self._write_monthly(zone, self.located(dataset))
             self._origins[zone] = origin
             self._metrics(f"{dataset}_areas", {"source": source, "rows_joined": rows},
                           "source string, rows_joined bigint")
