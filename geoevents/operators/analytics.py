@@ -69,6 +69,22 @@ def district_area_crosswalk(crime: DataFrame) -> DataFrame:
     return counts.withColumn("is_main", F.row_number().over(w) == 1)
 
 
+def allocate_unlocated(crime: DataFrame, unlocated: DataFrame) -> DataFrame:
+    """Located crimes per area and month, and unlocated ones (pdq, event_date) split by their district's located crimes.
+
+    Crimes of an unknown district go whole to the null area.
+    """
+    crosswalk = district_area_crosswalk(crime).withColumn(
+        "share", F.col("crimes") / F.sum("crimes").over(Window.partitionBy("pdq")))
+    keys = ["area_id", year_month(F.col("event_date")).alias("period")]
+    located = crime.withColumnRenamed("borough_code", "area_id").groupBy(*keys).agg(F.count("*").alias("located"))
+    hidden = unlocated.groupBy("pdq", keys[1]).agg(F.count("*").alias("n"))
+    parts = hidden.join(crosswalk, "pdq", "left").select(
+        F.col("borough_code").alias("area_id"), "period", (F.col("n") * F.coalesce("share", F.lit(1.0))).alias("allocated"))
+    return located.unionByName(parts, allowMissingColumns=True).groupBy("area_id", "period").agg(
+        F.coalesce(F.sum("located"), F.lit(0)).alias("located"), F.coalesce(F.sum("allocated"), F.lit(0.0)).alias("allocated"))
+
+
 def unassigned_by_cell(crime: DataFrame, accidents: DataFrame) -> DataFrame:
     ev = (crime.where(F.col("borough_code").isNull())
           .select("bin_id", "event_date", F.lit(1).alias("c"), F.lit(0).alias("a"))

@@ -244,6 +244,17 @@ def district_area_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.district_area_crosswalk(lake(spark, tables_dir).tagged("crime"))
 
 
+def unlocated_crime_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crimes per borough and month, with those of hidden or wrong position shared out by police district."""
+    from geoevents.operators import analytics as A
+    lk, spec = lake(spark, tables_dir), C.CRIME
+    hidden = C.parse_rows(current_crime_records(spark, tables_dir), spec).where(
+        C.rejection_reason(spec, lk.box).isin("bad_coordinates", "outside_box"))
+    # An earlier version of the record may hold a usable position.
+    usable = C.kept_rows(C.parse_rows(C.spread(lk.raw("crime_reports")), spec), spec, lk.box).select("_id")
+    return A.allocate_unlocated(lk.tagged("crime"), hidden.join(usable, "_id", "left_anti"))
+
+
 def unassigned_events_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events outside every borough per grid cell, to find gaps in the boundary file."""
     from geoevents.operators import analytics as A

@@ -368,6 +368,18 @@ SELECT NO_SEQ_COLL, GRAVITE, CD_MUNCP, MRC, DT_ACCDN, LOC_LAT, LOC_LONG, snapsho
 FROM p WHERE event_date IS NULL OR lat IS NULL OR lon IS NULL OR NOT ({_BOX})
    OR NOT coalesce(regexp_matches(MRC, 'Montr[eé]al[ \\t\\n\\x0B\\f\\r]*\\(66'), false)"""
 
+UNLOCATED_CRIME_ALLOCATION = _with(c=CRIME_WITH_AREAS, p=_CRIME_PARSED) + f""",
+ok AS (SELECT _id FROM p WHERE event_date IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND {_BOX}),
+cur AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY _id ORDER BY landed_at DESC, snapshot_file DESC) = 1),
+u AS (SELECT trim(PDQ, ' ') AS pdq, strftime(event_date, '%Y-%m') AS period FROM cur
+      WHERE event_date IS NOT NULL AND _id NOT IN (SELECT _id FROM ok)),
+x AS (SELECT pdq, borough_code, count(*) / sum(count(*)) OVER (PARTITION BY pdq) AS share
+      FROM c WHERE pdq IS NOT NULL AND borough_code IS NOT NULL GROUP BY pdq, borough_code)
+SELECT area_id, period, CAST(sum(l) AS BIGINT) AS located, sum(a) AS allocated FROM (
+  SELECT borough_code AS area_id, strftime(event_date, '%Y-%m') AS period, 1 AS l, 0.0::DOUBLE AS a FROM c
+  UNION ALL SELECT borough_code, period, 0, coalesce(share, 1.0)::DOUBLE FROM u LEFT JOIN x USING (pdq))
+GROUP BY area_id, period"""
+
 _CURRENT_ACCIDENTS = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY NO_SEQ_COLL ORDER BY landed_at DESC, snapshot_file DESC) AS rn

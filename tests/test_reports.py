@@ -40,6 +40,7 @@ CASES = [
     ("near_repeat_crime_pairs", Q.NEAR_REPEAT_CRIME_PAIRS),
     ("area_geometry_profile", Q.AREA_GEOMETRY_PROFILE),
     ("area_event_density", Q.AREA_EVENT_DENSITY),
+    ("unlocated_crime_allocation", Q.UNLOCATED_CRIME_ALLOCATION),
 ]
 
 
