@@ -268,6 +268,12 @@ def grid_pyramid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.grid_pyramid(lake(spark, tables_dir).tagged("crime"))
 
 
+def crime_surge_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's strongest local crime surge: where, how wide and for how many months."""
+    from geoevents.operators.surges import surge_scan
+    return surge_scan(lake(spark, tables_dir).tagged("crime"))
+
+
 def severe_collision_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifty grid cells with the most serious or fatal collisions, for road-safety works."""
     from geoevents.operators import analytics as A
