@@ -57,16 +57,19 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return (r.schema(schema) if schema else r).json(path)
 
 
-def scan_geojson_properties(spark: SparkSession, path: str) -> DataFrame:
-    """One row per feature of GeoJSON FeatureCollections, properties as text columns.
+def scan_geojson_properties(spark: SparkSession, path: str, columns: list[str], member: str = "features") -> DataFrame:
+    """One row per feature of GeoJSON FeatureCollections, with the given properties as text.
 
-    The geometry is not read; positions must be properties to be used.
+    A property that a feature lacks is null.  Geometries are skipped while
+    reading, so positions must be properties to be used.  A file without the
+    array ``member`` is an error.
     """
-    doc = scan_json(spark, path)
-    feats = next((c for c in doc.columns if c.lower() == "features"), None)
-    if feats is None:
-        raise ValueError(f"no features array in {path}")
-    return doc.select(F.explode(F.col(feats)).alias("f")).select("f.properties.*")
+    properties = T.StructType([T.StructField("properties", raw_schema(columns))])
+    collections = (spark.read.schema(T.StructType([T.StructField(member, T.ArrayType(properties))]))
+                   .option("multiLine", True).option("recursiveFileLookup", True).json(path))
+    missing = F.raise_error(F.concat(F.lit(f"no array '{member}' in "), F.col("_metadata.file_path")))
+    features = collections.select(F.inline(F.coalesce(F.col(member), missing)))
+    return features.select([F.col("properties")[c].alias(c) for c in columns])
 
 
 def scan_raw_snapshots(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

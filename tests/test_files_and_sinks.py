@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,10 +60,17 @@ def test_geojson_properties_become_columns(spark):
          "geometry": {"type": "Point", "coordinates": [-73.5, 45.5]}},
         {"type": "Feature", "properties": {"GRAVITE": None, "CD_MUNCP": "66023"}, "geometry": None}]}
     _write(f"{d}/a.geojson", json.dumps(doc))
-    rows = sorted((r.CD_MUNCP, r.GRAVITE) for r in FS.scan_geojson_properties(spark, d).collect())
+    rows = sorted((r.CD_MUNCP, r.GRAVITE) for r in FS.scan_geojson_properties(spark, d, ["CD_MUNCP", "GRAVITE"]).collect())
     assert rows == [("066", "Léger"), ("66023", None)]
 
 
+def test_a_file_without_features_is_an_error(spark, tmp_path):
+    _write(f"{tmp_path}/a.geojson", '{"type": "FeatureCollection", "Features": [{"properties": {"X": 45.50, "y": [1]}}]}')
+    assert [r.X for r in FS.scan_geojson_properties(spark, str(tmp_path), ["X"], "Features").collect()] == ["45.50"]
+    with pytest.raises(Exception, match="no array 'features' in .*a.geojson"):
+        FS.scan_geojson_properties(spark, str(tmp_path), ["X"]).collect()
+
+
 def test_month_folders_keep_two_digits(spark):
     d = tempfile.mkdtemp() + "/t"
     df = spark.createDataFrame([("Vol", "jour", "1", "2021-03-04", 45.5, -73.5)],
