@@ -29,6 +29,8 @@ LOWERED = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 el
 LONGEST = 64
 #: Blocks of a filter at least, so that the many edits of very long words hardly pass by chance.
 LEAST_BLOCKS = 1 << 12
+#: Words that one task changes in all ways.
+TASK_WORDS = 50_000
 #: Letters of the words that a task changes at a time.
 STEP = 1 << 17
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -174,11 +176,12 @@ def near_words(words: DataFrame, most: int = MOST_BLOCKS) -> DataFrame:
     length = F.least(F.length("word"), F.lit(LONGEST))
     counts = dict(words.groupBy(length).count().collect())
     alphabet = "".join(r[0] for r in words.select(F.explode(F.split("word", "")).alias("c")).distinct().collect())
-    passes = []
+    # Edits cost far more than reading words, so the few splits of the vocabulary are dealt out.
+    dealt, passes = words.repartition(-(-sum(counts.values()) // TASK_WORDS) or 1, "word"), []
     for shards in planned(counts, most):
         sent = gathered(words.mapInArrow(filter_rows(shards), "block long, bits long"),
                         max((s.start + s.blocks for s in shards.values()), default=1))
-        passes.append(words.mapInArrow(probed(shards, sent, alphabet.encode("latin-1")),
+        passes.append(dealt.mapInArrow(probed(shards, sent, alphabet.encode("latin-1")),
                                        "other string, other_n long, word string"))
     found = passes[0]
     for more in passes[1:]:
