@@ -1,9 +1,8 @@
 """Raw landed files: CSV, NDJSON, whole-file JSON and GeoJSON features.
 
 Readers take explicit schemas so raw values stay text exactly as landed
-('013' stays '013') and no inference pass runs.  Line-delimited NDJSON
-splits across tasks; whole-file formats are one task per file, so large
-deliveries should land as several files.
+('013' stays '013') and no inference pass runs.  Single large files of CSV,
+NDJSON and GeoJSON are split across tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geoevents.session import fresh_dir
+from geoevents.sources.splits import csv_records, json_elements
+
 # Timestamps in landed files: ISO-8601 with microseconds and a zone offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -23,25 +25,25 @@ def raw_schema(columns: list[str], typed: dict[str, T.DataType] | None = None) -
 
 
 def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, sep: str = ",") -> DataFrame:
-    """CSV with a header, quoted embedded newlines and doubled quotes.
+    """CSV with a header, quoted embedded newlines and doubled quotes; a large file is read by many tasks.
 
     An empty unquoted field reads as null and a quoted empty field as ''.
     """
-    return csv_reader(spark, schema, sep).csv(path)
+    return csv_rows(spark, path, schema, sep).drop("path")
 
 
-def csv_reader(spark: SparkSession, schema: T.StructType, sep: str = ","):
-    """CSV reader options shared by the CSV scans.
+def csv_rows(spark: SparkSession, path: str | list[str], schema: T.StructType, sep: str = ",") -> DataFrame:
+    """Rows of CSV files, after the ``path`` of their file; a record that does not fit the schema is an error.
 
     The null marker is a control character no landed value holds, so only
     an empty unquoted field (which the parser reports as the marker) reads
     as null while a quoted empty field stays ''.  White space is kept.
     """
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("quote", '"').option("escape", '"').option("sep", sep)
-            .option("nullValue", "\u0000").option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("timestampFormat", TIMESTAMP_FORMAT).option("mode", "FAILFAST"))
+    options = {"multiLine": "true", "quote": '"', "escape": '"', "sep": sep, "nullValue": "\u0000",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "timestampFormat": TIMESTAMP_FORMAT, "mode": "FAILFAST"}
+    row = F.from_csv("value", schema.toDDL(), options)
+    return csv_records(spark, path).where("at > 0").select("path", row.alias("row")).select("path", "row.*")
 
 
 def scan_ndjson(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
@@ -64,12 +66,13 @@ def scan_geojson_properties(spark: SparkSession, path: str, columns: list[str],
     reading, so positions must be properties to be used.  A file without the
     array ``member`` is an error.
     """
-    properties = T.StructType([T.StructField("properties", raw_schema(columns))])
-    collections = (spark.read.schema(T.StructType([T.StructField(member, T.ArrayType(properties))]))
-                   .option("multiLine", True).option("recursiveFileLookup", True).json(path))
-    missing = F.raise_error(F.concat(F.lit(f"no array '{member}' in "), F.col("_metadata.file_path")))
-    features = collections.select(F.inline(F.coalesce(F.col(member), missing)))
-    return features.select([F.col("properties")[c].alias(c) for c in columns])
+    feature = T.StructType([T.StructField("properties", raw_schema(columns))])
+    # Stored a feature to a line, as only the file reader keeps numbers as they are written.
+    lines = fresh_dir(spark, "features")
+    (json_elements(spark, path, member)
+     .select(F.concat(F.lit('{"f":'), F.translate("value", "\r\n", "  "), F.lit("}"))).write.text(lines))
+    features = scan_ndjson(spark, lines, T.StructType([T.StructField("f", feature)]))
+    return features.select([F.col("f.properties")[c].alias(c) for c in columns])
 
 
 def scan_raw_snapshots(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -86,10 +89,13 @@ def scan_raw_snapshots(spark: SparkSession, root: str, schema: T.StructType) ->
     tables = [r.path for r in found if r.path not in set(lines)]
     marker = root.split("://")[-1] + "/"
     out = spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("source_file", T.StringType())]))
-    for paths, reader in ((lines, scan_ndjson), (tables, scan_csv)):
-        if paths:
-            # Paths come percent-encoded; a plus sign in them is itself.
-            path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-            out = out.unionByName(reader(spark, paths, schema).withColumn(
-                "source_file", F.substring_index(path, marker, -1)))
+    # Paths of line-delimited files come percent-encoded; a plus sign in them is itself.
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    found = []
+    if lines:
+        found.append(scan_ndjson(spark, lines, schema).withColumn("path", decoded))
+    if tables:
+        found.append(csv_rows(spark, tables, schema))
+    for rows in found:
+        out = out.unionByName(rows.withColumn("source_file", F.substring_index("path", marker, -1)).drop("path"))
     return out

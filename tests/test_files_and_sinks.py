@@ -123,3 +123,12 @@ def test_cluster_session_needs_a_shared_folder():
     from geoevents.session import work_dir
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         work_dir(_ClusterSession())
+
+
+def test_a_csv_record_of_another_width_is_an_error(spark, tmp_path):
+    _write(f"{tmp_path}/a.csv", '﻿_id,CATEGORIE,PDQ\r\n1,"a\r\nb",é\r\n2,,""\r\n')
+    rows = FS.scan_csv(spark, str(tmp_path), SCHEMA).orderBy("_id").collect()
+    assert [tuple(r) for r in rows] == [(1, "a\r\nb", "é"), (2, None, "")]
+    _write(f"{tmp_path}/a.csv", "_id,CATEGORIE,PDQ\n1,a,b\n2,a\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        FS.scan_csv(spark, str(tmp_path), SCHEMA).collect()
