@@ -24,6 +24,8 @@ from geoevents.llm.frames import BATCH_BYTES, slices
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END_ID = 1
+#: The vocabulary's own mark, one token wherever a text holds it.
+MARK, MARK_ID = "<|endoftext|>", np.array([50256], "<u4").tobytes()
 #: The vocabulary's own rule for cutting text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a task remembers.
@@ -56,6 +58,9 @@ class Encoder:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
+        return MARK_ID.join(map(self.unmarked, text.split(MARK)))
+
+    def unmarked(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         if not rest:
             return self.whole(text)

@@ -10,8 +10,9 @@ from geoevents.llm.packing import END_ID, pack_documents
 
 def test_pieces_are_the_documents_ids(odd_documents):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    docs = odd_documents.where("doc_id is not null").dropDuplicates(["doc_id"])
+    marked = ["a <|endoftext|> b", " <|endoftext|><|endoftext|>", "x<|endoftext|>  y <|endoftext|", "<|endoftext|>"]
+    docs = odd_documents.where("doc_id is not null").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = docs.union(docs.sparkSession.createDataFrame(list(enumerate(marked, 100)), docs.schema))
     pieces = pack_documents(docs).toPandas().sort_values(["doc_id", "start"])
     got = {k: np.frombuffer(b"".join(g.ids), "<u4").tolist() for k, g in pieces.groupby("doc_id")}
     want = {r.doc_id: tokenizer.encode(r.text or "", add_special_tokens=False).ids + [END_ID] for r in docs.collect()}
