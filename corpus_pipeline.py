@@ -24,10 +24,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BITS)
-    dropped = written(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
-    return docs.select(COLUMNS).join(dropped, "doc_id", "left_anti")
+    """Keep one row of each group of near-duplicates.
+
+    Rows are told apart by a number of their own, since ids may be repeated
+    or null; it is stored, so that a lost executor cannot change it.
+    """
+    rows = written(docs.select(COLUMNS).withColumn("row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), jobs.SHINGLE_WORDS, jobs.MAX_BITS)
+    dropped = written(groups.where("doc_id != component_id").select(F.col("doc_id").alias("row")), "near-duplicates")
+    return rows.join(dropped, "row", "left_anti").select(COLUMNS)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
