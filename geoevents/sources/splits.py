@@ -110,9 +110,11 @@ def in_chunks(chunks: DataFrame, schema: str, work: Callable[[File, dict], Itera
 
 
 def files_of(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Path and size of every file that holds something."""
+    """Path and size of every file that holds something; a compressed one is an error."""
+    refused = F.raise_error(F.concat(F.lit("compressed files cannot be split: "), F.col("path")))
+    path = F.when(F.col("path").rlike(r"(?i)\.(gz|bz2|zst|lz4|snappy|deflate|xz|zip)$"), refused).otherwise(F.col("path"))
     return (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-            .where("length > 0").select("path", F.col("length").alias("size")))
+            .where("length > 0").select(path.alias("path"), F.col("length").alias("size")))
 
 
 def chunks_of(files: DataFrame, chunk: int) -> DataFrame:

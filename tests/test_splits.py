@@ -47,3 +47,9 @@ def test_empty_and_missing_arrays(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"features": [1, 2')
     with pytest.raises(Exception, match="the array has no end"):
         splits.json_elements(spark, str(tmp_path), "features").collect()
+
+
+def test_compressed_files_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(b"x")
+    with pytest.raises(Exception, match="compressed files cannot be split: .*a.csv.gz"):
+        splits.csv_records(spark, str(tmp_path)).collect()
