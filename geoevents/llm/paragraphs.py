@@ -133,8 +133,8 @@ def in_filter(bands: np.ndarray, sent) -> np.ndarray:
     return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
 
 
-def places_with(sent):
-    """Rows (doc_id, start, end, id, bands, around) of the passages with a band in the filter, and those bands."""
+def bands_with(sent):
+    """Rows (doc_id, id, bands) of the passages with a band in the filter, and those bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: list[np.ndarray] = []
@@ -145,10 +145,26 @@ def places_with(sent):
                 at = np.flatnonzero(hit.any(axis=1))
                 bands = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(hit[at].sum(axis=1))), pa.int32()),
                                                  pa.array(found.bands[at][hit[at]].view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(found.row[at])), pa.array(found.ids[at].view(np.int64)), bands],
+                    names=["doc_id", "id", "bands"])
+
+    return run
+
+
+def places_with(sent):
+    """Rows (doc_id, start, end, id, around) of the passages whose id is in the filter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: list[np.ndarray] = []
+        for batch in batches:
+            for part in slices(batch, 1):
+                found = passages(part.column(1), known)
+                at = np.flatnonzero(in_filter(found.ids, sent))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(found.row[at])), pa.array(found.start[at], pa.int64()),
-                     pa.array((found.start + found.words)[at], pa.int64()), pa.array(found.ids[at].view(np.int64)), bands,
-                     around(found, at)], names=["doc_id", "start", "end", "id", "bands", "around"])
+                     pa.array((found.start + found.words)[at], pa.int64()), pa.array(found.ids[at].view(np.int64)),
+                     around(found, at)], names=["doc_id", "start", "end", "id", "around"])
 
     return run
 
@@ -264,6 +280,15 @@ def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["passage_id", "doc_id", "first_doc_id", "start", "end"])
 
 
+def shared_ids(found: DataFrame, roots: DataFrame) -> DataFrame:
+    """Ids of the passages in clusters that more than one document holds."""
+    ids = (found.groupBy("id").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+           .join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("passage_id", F.coalesce("root", "id")))
+    ids = written(ids.select("id", "passage_id", "low", "high"), "passage-ids")
+    shared = ids.groupBy("passage_id").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high")
+    return ids.join(shared.select("passage_id"), "passage_id").select("id")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages that occur, alike or nearly so, in more than one document.
 
@@ -279,8 +304,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     common = docs.select("text").mapInArrow(bands_of, "band long").groupBy("band").count().where("count > 1")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, start long, end long, id long, bands array<long>, around binary"
-    found = written(docs.mapInArrow(places_with(band_filter(common)), schema), "passages")
+    found = written(docs.mapInArrow(bands_with(band_filter(common)), f"doc_id {kind}, id long, bands array<long>"), "passages")
     # Sets are compared only where a band holds different ones, so only those are shuffled.
     mixed_bands = written(found.select(F.explode("bands").alias("band"), "id").distinct()
                           .groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "mixed-bands")
@@ -289,6 +313,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     links = (in_blocks(sets, mixed_bands).repartition("band").sortWithinPartitions("band", "id")
              .mapInArrow(links_in_bands, "a long, b long"))
     roots = connected_components(links)
+    # Most passages share a band with others but no cluster; only for the rest is the text around them kept.
+    shared = band_filter(shared_ids(found, roots).withColumnRenamed("id", "band"))
+    found = written(docs.mapInArrow(places_with(shared), f"doc_id {kind}, start long, end long, id long, around binary"), "places")
     places = found.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
         F.coalesce("root", "id").alias("passage_id"), "doc_id", "start", "end", "around")
     place = F.struct("doc_id", "start")
