@@ -148,7 +148,8 @@ def near_repeat_pairs(crime: DataFrame, days: int = 14, metres: float = 200.0,
     build = keyed.select("categorie", F.col("d").alias("db"), F.col("lat").alias("latb"),
                          F.col("lon").alias("lonb"), F.col("w").alias("wb"),
                          F.col("cx").alias("kx"), F.col("cy").alias("ky"), F.col("ct").alias("kt"))
-    j = probe.join(build, ["categorie", "kx", "ky", "kt"])
+    # Neither side is small, whatever the size of the files: broadcast, the probes would fill the driver.
+    j = probe.join(build.hint("merge"), ["categorie", "kx", "ky", "kt"])
     dx = (F.col("lonb") - F.col("lona")) * m_per_deg_lon
     dy = (F.col("latb") - F.col("lata")) * m_per_deg_lat
     a_first = F.struct("da", "lata", "lona") < F.struct("db", "latb", "lonb")

@@ -239,3 +239,11 @@ def test_adjacency_pairs(spark):
     assert got[(0, 1)] == ("P0", "P1", 0)
     assert got[(0, 6)] == ("P0", "P6", 0)
     assert got[(0, 2)][:2] == ("P0", "P2") and got[(0, 2)][2] > 0
+
+
+def test_near_repeat_probes_are_not_broadcast(spark):
+    from geoevents.operators.proximity import near_repeat_pairs
+    rows = spark.sql("SELECT 'a' AS categorie, date'2020-01-01' AS event_date, 45.5D AS lat, -73.6D + id / 1e5D AS lon FROM range(4)")
+    pairs = near_repeat_pairs(rows)
+    assert [tuple(r) for r in pairs.collect()] == [("a", "2020", 6)]
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
