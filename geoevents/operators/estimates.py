@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.geometry import finite
 from geoevents.functions.parsing import parse_event_date, parse_number, parse_whole
+from geoevents.session import work_dir
 
 
 def approx_distinct_per_month(raw: DataFrame, id_col: str, dataset: str,
@@ -162,7 +163,9 @@ def severity_classifier(rows: DataFrame, train_until: int = 2022, score_years=(2
     from pyspark.ml.functions import vector_to_array
 
     cats = ["cd_eclrm", "cd_cond_meteo", "cd_etat_surfc", "cd_genre_accdn", "cd_muncp"]
-    idx = [StringIndexer(inputCol=c, outputCol=c + "_i", handleInvalid="keep") for c in cats]
+    idx = StringIndexer(inputCols=cats, outputCols=[c + "_i" for c in cats], handleInvalid="keep")
+    work_dir(rows.sparkSession)  # names the folder of checkpoints
+    rows = rows.checkpoint()  # read by every step of the fit
     asm = VectorAssembler(inputCols=["hour", "speed", "vehicles", "lat", "lon"]
                           + [c + "_i" for c in cats], outputCol="features")
     # Trees need a bin for every category, one more for unseen ones.
@@ -170,7 +173,7 @@ def severity_classifier(rows: DataFrame, train_until: int = 2022, score_years=(2
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5,
                         maxBins=max(128, bins), seed=seed)
     data = rows.withColumn("label", F.col("injured").cast("double"))
-    model = Pipeline(stages=idx + [asm, gbt]).fit(data.where(F.col("year") <= train_until))
+    model = Pipeline(stages=[idx, asm, gbt]).fit(data.where(F.col("year") <= train_until))
     scored = model.transform(data.where(F.col("year").isin(*score_years)))
     return scored.select("NO_SEQ_COLL", vector_to_array("probability")[1].alias("probability"),
                          "injured")

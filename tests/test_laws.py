@@ -136,6 +136,8 @@ def test_classifier_auc(spark, medium):
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(
         out.withColumn("label", F.col("injured").cast("double")))
     assert auc >= 0.57
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan  # the collisions are merged once, not for every step of the fit
 
 
 def test_hotspot_components(spark, medium):
