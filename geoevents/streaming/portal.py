@@ -28,8 +28,11 @@ def land_batch(batch: DataFrame, batch_id: int, resources: DataFrame, store: str
         "pull_id", "record_id", "resource_id", "category", "event_text", "lat", "lon",
         "request_offset")
     if exists(spark, store):
+        # replies come in order of time, so a batch holds few of all pulls
+        first, last = batch.agg(F.min("pull_id"), F.max("pull_id")).first()
         landed = (spark.read.schema(STORE_SCHEMA).parquet(store)
-                  .where(F.col("batch_id") != batch_id).select("pull_id", "record_id"))
+                  .where((F.col("batch_id") != batch_id) & F.col("pull_id").between(first, last))
+                  .select("pull_id", "record_id"))
         rows = rows.join(landed, ["pull_id", "record_id"], "left_anti")
     (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(store))
