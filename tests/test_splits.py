@@ -4,6 +4,7 @@ import csv
 import io
 import json
 
+import pyarrow as pa
 import pytest
 
 from geoevents.sources import splits
@@ -53,3 +54,11 @@ def test_compressed_files_are_refused(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(b"x")
     with pytest.raises(Exception, match="compressed files cannot be split: .*a.csv.gz"):
         splits.csv_records(spark, str(tmp_path)).collect()
+
+
+def test_records_are_handed_over_in_small_batches():
+    rows = pa.RecordBatch.from_pydict({"value": ["x" * 1000] * 500 + ["y" * 5000]})
+    found = list(splits.slices(rows, 10_000))
+    assert pa.Table.from_batches(found).to_pydict() == rows.to_pydict()
+    assert len(found) > 50 and max(b.num_rows for b in found) <= 10
+    assert [b.num_rows for b in splits.slices(rows, 1)] == [1] * 501
