@@ -7,12 +7,17 @@ combine partial results per partition and never hold a group in memory.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoevents.functions.geometry import finite
 from geoevents.functions.parsing import parse_event_date, parse_number, parse_whole
-from geoevents.session import work_dir
+from geoevents.session import fresh_dir, work_dir
 
 
 def approx_distinct_per_month(raw: DataFrame, id_col: str, dataset: str,
@@ -80,50 +85,105 @@ def stratified_sample(df: DataFrame, strata: list[str], key: list[str], rate: fl
 def kmeans_centres(points: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
     """k-means over (lon, lat) refined until every point sits with its nearest centre.
 
-    Spark ML's k-means|| gives the starting centres; Lloyd rounds written as
-    DataFrame aggregations then run until the centres stop moving, so the
-    final centres are the means of their nearest points.  Identical
-    positions are merged with a weight first.  Only the k centres reach the
-    driver.
+    Spark ML's k-means|| over the means of small grid cells gives the starting
+    centres; Lloyd rounds over the positions themselves then run until the
+    centres stop moving, so the final centres are the means of their nearest
+    points.  Identical positions are merged with a weight first.
+
+    While no centre moves farther than some reach, only points near a border
+    between two centres can change sides.  The sums of all others are kept,
+    and rounds read the points near borders alone; as the centres slow down,
+    fewer are left.  Only sums per centre reach the driver.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    pts = points.groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("w")).checkpoint()
-    vec = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(pts)
+    pts = _stored(points.groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("w")), "positions")
+    cells = _stored(pts.groupBy(*[F.floor(F.col(c) / START_CELL).alias("__" + c) for c in ("lon", "lat")]).agg(
+        *[(F.sum(F.col(c) * F.col("w")) / F.sum("w")).alias(c) for c in ("lon", "lat")], F.sum("w").alias("w")), "cells")
+    start = cells if cells.count() > 50 * k else pts
+    vec = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(start)
     model = KMeans(k=k, seed=seed, maxIter=50, weightCol="w").fit(vec)
-    centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+    centres = np.array([(c[0], c[1]) for c in model.clusterCenters()], float)
 
-    def assign(cs):
-        arr = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(x).alias("x"), F.lit(y).alias("y"))
-                        for i, (x, y) in enumerate(cs)])
-        dist = F.transform(arr, lambda c: F.struct(
-            ((F.col("lon") - c["x"]) * (F.col("lon") - c["x"])
-             + (F.col("lat") - c["y"]) * (F.col("lat") - c["y"])).alias("d"), c["i"].alias("i")))
-        best = F.array_min(dist)
-        return pts.withColumns({"cid": best["i"], "__d": best["d"]})
+    def moved(a: np.ndarray, b: np.ndarray) -> float:
+        return float(np.hypot(*(a - b).T).max())
 
+    near, kept, origin, reach = pts, np.zeros((k, 3)), centres, math.inf
     while True:
-        means = (assign(centres).groupBy("cid").agg(
-            (F.sum(F.col("lon") * F.col("w")) / F.sum("w")).alias("x"),
-            (F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("y"),
-            F.sum("w").alias("n")).collect())
-        got = {r.cid: (r.x, r.y) for r in means}
-        nxt = [got.get(i, c) for i, c in enumerate(centres)]
-        if len(got) < k:
+        sums = kept + _collected(near, centres)
+        full = sums[:, 2] > 0
+        nxt = centres.copy()
+        nxt[full] = sums[full, :2] / sums[full, 2:]
+        if not full.all():
             # an empty centre restarts at the point farthest from its own centre
-            far = assign(nxt).orderBy(F.col("__d").desc(), "lon", "lat").first()
-            missing = [i for i in range(k) if i not in got]
-            nxt[missing[0]] = (far.lon, far.lat)
+            own = F.least(*[(F.col("lon") - float(x)) ** 2 + (F.col("lat") - float(y)) ** 2 for x, y in nxt])
+            far = pts.orderBy(own.desc(), "lon", "lat").first()
+            nxt[np.flatnonzero(~full)[0]] = far.lon, far.lat
+        step = moved(centres, nxt)
         # Sums arrive in any order, so equal means may differ in their last digits.
-        if all(abs(a - b) < 1e-11 for c, n in zip(centres, nxt) for a, b in zip(c, n)):
+        if step < 1e-11:
             break
-        centres = nxt
-    return (assign(centres).groupBy("cid").agg(
-        (F.sum(F.col("lon") * F.col("w")) / F.sum("w")).alias("lon"),
-        (F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("lat"),
+        centres, ahead = nxt, 16 * step
+        if moved(centres, origin) > reach:
+            near, kept, reach = pts, np.zeros((k, 3)), math.inf
+        if ahead < reach / 4 and moved(centres, origin) + ahead <= reach:
+            kept = kept + _collected(near, centres, beyond=2 * ahead)
+            near = _stored(near.mapInArrow(_near_borders(centres, 2 * ahead), near.schema).hint("rebalance"), "borders")
+            origin, reach = centres, ahead
+    return (pts.mapInArrow(_centre_sums(centres), CENTRE_SUMS).groupBy("cid").agg(
+        (F.sum("x") / F.sum("w")).alias("lon"), (F.sum("y") / F.sum("w")).alias("lat"),
         F.sum("w").cast("bigint").alias("events"))
-        .select(F.col("cid").cast("int").alias("centre_id"), "lon", "lat", "events"))
+        .select("cid", "lon", "lat", "events").withColumnRenamed("cid", "centre_id"))
+
+
+#: Side in degrees of the cells whose means the starting centres are fitted on.
+START_CELL = 0.001
+CENTRE_SUMS = "cid int, x double, y double, w double"
+
+
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _distances(batch: pa.RecordBatch, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Columns lon, lat and w; each point's nearest centre, and how much farther the second nearest is."""
+    rows = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("lon", "lat", "w")]).astype(float)
+    d = (rows[:, :1] - centres[:, 0]) ** 2 + (rows[:, 1:2] - centres[:, 1]) ** 2
+    first, second = np.sqrt(np.partition(d, 1, axis=1)[:, :2]).T
+    return rows, d.argmin(axis=1), second - first
+
+
+def _centre_sums(centres: np.ndarray, beyond: float = -1.0) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Weighted sums of the points nearest to each centre, of those with a margin over ``beyond``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(centres), 3))
+        for batch in batches:
+            rows, cid, margin = _distances(batch, centres)
+            weight = np.where(margin > beyond, rows[:, 2], 0.0)
+            for i, part in enumerate((rows[:, 0] * weight, rows[:, 1] * weight, weight)):
+                sums[:, i] += np.bincount(cid, part, len(centres))
+        held = np.flatnonzero(sums[:, 2])
+        yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), *map(pa.array, sums[held].T.copy())],
+                                         names=["cid", "x", "y", "w"])
+    return run
+
+
+def _near_borders(centres: np.ndarray, within: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_distances(batch, centres)[2] <= within))
+    return run
+
+
+def _collected(points: DataFrame, centres: np.ndarray, beyond: float = -1.0) -> np.ndarray:
+    """Sums per centre: lon, lat and weight; each task sends one row per centre."""
+    out = np.zeros((len(centres), 3))
+    for r in points.mapInArrow(_centre_sums(centres, beyond), CENTRE_SUMS).collect():
+        out[r.cid] += r.x, r.y, r.w
+    return out
 
 
 INJURY = ("Léger", "Grave", "Mortel")

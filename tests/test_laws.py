@@ -129,6 +129,20 @@ def test_kmeans_laws(spark, small):
             assert abs(sum(p.lon for p in m) / len(m) - c.lon) <= 1e-6 * abs(c.lon)
 
 
+def test_kmeans_rounds_read_few_points(spark, monkeypatch):
+    read, collected = [], E._collected
+    monkeypatch.setattr(E, "_collected", lambda points, *args, **kw: (read.append(points.count()), collected(points, *args, **kw))[1])
+    points = spark.range(20_000).select(F.rand(3).alias("lon"), F.rand(4).alias("lat")).checkpoint()
+    centres = E.kmeans_centres(points, 5).collect()
+    assert sum(c.events for c in centres) == 20_000 and sum(n < 5_000 for n in read) > len(read) / 2
+    own = F.array_min(F.array(*[F.struct((F.col("lon") - c.lon) ** 2 + (F.col("lat") - c.lat) ** 2, F.lit(c.centre_id).alias("i"))
+                                for c in centres]))["i"]
+    means = {r.i: r for r in points.groupBy(own.alias("i")).agg(F.avg("lon").alias("x"), F.avg("lat").alias("y"), F.count("*").alias("n")).collect()}
+    for c in centres:
+        m = means[c.centre_id]
+        assert m.n == c.events and abs(m.x - c.lon) < 1e-9 and abs(m.y - c.lat) < 1e-9
+
+
 def test_classifier_auc(spark, medium):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     out = J.collision_severity_classifier(spark, medium)
