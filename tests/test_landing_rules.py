@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from geoevents.functions.names import normalize_name, normalize_name_col
 from geoevents.functions.parsing import parse_event_date
+from geoevents.operators import clean as C
 from geoevents.sinks.tables import write_files_by_path
 from geoevents.sources.files import scan_raw_snapshots
 from geoevents.sources.portal import reply_documents
@@ -51,3 +52,18 @@ def test_landed_files_keep_all_rows_and_are_all_read(spark, tmp_path):
         f.write('{"a": "1"}\n{"a": "2')  # cut off on purpose
     with pytest.raises(Exception, match="(?i)malformed"):
         scan_raw_snapshots(spark, str(tmp_path), schema).collect()
+
+
+def test_each_position_is_parsed_once(spark):
+    raw = spark.range(3).select(F.col("id").alias("_id"), *[F.concat(F.lit(c), F.col("id").cast("string")).alias(c)
+                                                           for c in C.CRIME.required])
+    kept = C.kept_rows(C.parse_rows(raw, C.CRIME), C.CRIME).select(*C.CRIME.key)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Infinity") == 2  # latitude and longitude
+
+
+def test_dates_of_the_usual_and_other_forms(spark):
+    texts = {"2020-06-18": "2020-06-18", "2020-06-18\n": "2020-06-18", "2020-6": "2020-06-01", "2020 12:00": "2020-01-01",
+             "2020-02-30": None, "2020-06-18x": None, " 2020-06-18T01": "2020-06-18"}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_event_date(F.col("t")).cast("string").alias("d"))
+    assert {r.t: r.d for r in rows.collect()} == texts
