@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from geoevents.operators import clean as C
 from geoevents.operators import records as R
+from geoevents.operators.spatial import build_index
 from geoevents.plans import jobs as J
 from geoevents.plans.compaction import compact_curated
 from geoevents.plans.lake import Lake
@@ -80,6 +81,37 @@ def test_a_stop_while_months_are_replaced_loses_nothing(spark):
     assert rows_of(ST.read_store(spark, store, C.CRIME)) == want
 
 
+def square(spark, code, west):
+    """Index of one area, a square of a degree."""
+    ring = [(west, 45.0), (west + 1, 45.0), (west + 1, 46.0), (west, 46.0)]
+    return build_index(spark.createDataFrame([(0, code, code, [[ring]])], (
+        "ordinal long, borough_code string, borough_name string, geom array<array<array<struct<x: double, y: double>>>>")))
+
+
+def test_counts_of_a_stream_locate_each_row_once(spark, monkeypatch):
+    work, located = tempfile.mkdtemp(), []
+    tag = ST.S.tag_first_area
+
+    def noted(points, index, lon="lon", lat="lat"):
+        located.append(points.where(F.col(lat).isNotNull()).count())
+        return tag(points, index, lon, lat)
+
+    monkeypatch.setattr(ST.S, "tag_first_area", noted)
+    batches = [crime(spark, [(1, "Vol", "2021-03-04", "jour", 1), (2, "Vol", "2021-03-05", "soir", 1)]),
+               crime(spark, [(2, "Vol", "2021-03-05", "jour", 2), (3, "Vol", "2021-03-06", "nuit", 2)]),
+               crime(spark, [(4, "Vol", "2021-03-07", "nuit", 3)])]
+    # the last batch comes with other boundaries, so the month is located again
+    areas = [square(spark, "A", -74.0), square(spark, "A", -74.0), square(spark, "B", -74.0)]
+    found = []
+    for i, (batch, index) in enumerate(zip(batches, areas)):
+        ST.merge_batch(batch, i, C.CRIME, f"{work}/store", f"{work}/batch={i}", counts=f"{work}/counts", index=index)
+        found += rows_of(ST.read_counts(spark, f"{work}/counts"))
+    assert found == [("A", "2021-03", 2, 0), ("A", "2021-03", 3, 0), ("B", "2021-03", 4, 0)]
+    assert located == [2, 1, 4]
+    assert rows_of(ST.read_store(spark, f"{work}/store", C.CRIME)) == rows_of(
+        C.clean(batches[0].unionByName(batches[1]).unionByName(batches[2]), C.CRIME))
+
+
 HISTORY = [(1, "Vol", "2021-03-04", "jour", 1), (1, "Vol", "2021-03-04", "jour", 2), (1, "Vol ", "2021-03-04", "jour", 3),
            (1, "Vol", "2021-03-04", "jour", 5), (2, None, None, None, 2), (2, None, None, None, 2),
            (2, None, None, None, 4), (3, "Vol", "2021-01-01", None, 4)]
