@@ -4,6 +4,7 @@ import pytest
 
 from geoevents.plans import jobs as J
 from geoevents.plans import statements as Q
+from geoevents.sources import portal as P
 
 from .compare import assert_same_rows
 from .conftest import duck
@@ -28,3 +29,12 @@ def test_fallback_file_names(spark, medium):
     names = {r.file_name for r in rows.values() if r.mode == "file"}
     assert "a b+c.geojson" in names and "downloaded_resource" in names
     assert all(r.file_name is None for r in rows.values() if r.mode != "file")
+
+
+def test_a_reply_is_parsed_once_after_it_is_dealt_out(spark, small):
+    replies = spark.read.parquet(f"{small}/portal_replies.parquet")
+    records = P.envelopes(replies).where("good and n_records_raw > 0").select("reply_id", "records")
+    plan = records._jdf.queryExecution().optimizedPlan().toString().lower()
+    parses = [plan.count(name) for name in ("parsejson", "from_json")]
+    assert parses == [1, 1]
+    assert plan.index("from_json") < plan.index("repartition")
