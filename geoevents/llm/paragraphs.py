@@ -283,10 +283,30 @@ def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def shared_ids(found: DataFrame, roots: DataFrame) -> DataFrame:
     """Ids of the passages in clusters that more than one document holds."""
     ids = (found.groupBy("id").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-           .join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("passage_id", F.coalesce("root", "id")))
-    ids = written(ids.select("id", "passage_id", "low", "high"), "passage-ids")
-    shared = ids.groupBy("passage_id").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high")
-    return ids.join(shared.select("passage_id"), "passage_id").select("id")
+           .join(roots.withColumnRenamed("node", "id"), "id", "left"))
+    ids = written(ids.select("id", "root", "low", "high"), "passage-ids")
+    # Most clusters are one id, which needs no grouping.
+    joint = (ids.where("root is not null").groupBy("root").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+             .where("low != high").select("root"))
+    return ids.where("root is null and low != high").select("id").unionByName(ids.join(joint, "root").select("id"))
+
+
+def with_copies(found: DataFrame, roots: DataFrame) -> DataFrame:
+    """The places of clusters that several documents hold, each with the text around the copy it is compared with.
+
+    Places are dealt out once, by id.  Only clusters of several ids send their first and last place further.
+    """
+    found, roots = found.where("id is not null").repartition("id"), roots.withColumnRenamed("node", "id")
+    place, low, high = (F.struct("doc_id", *c) for c in (["around"], ["start", -F.col("end")], ["start", "end"]))
+    ends = [F.min_by(place, low).alias("first"), F.max_by(place, high).alias("last")]
+    joint = roots.join(found.join(roots, "id").groupBy("root").agg(*ends), "root").select(
+        "id", "root", F.col("first").alias("joint_first"), F.col("last").alias("joint_last"))
+    first, last = F.coalesce("joint_first", "first"), F.coalesce("joint_last", "last")
+    copy = F.when(F.col("doc_id") == first["doc_id"], last["around"]).otherwise(first["around"])
+    return (found.join(found.groupBy("id").agg(*ends), "id").join(joint, "id", "left")
+            .where(first["doc_id"] != last["doc_id"])
+            .select(F.coalesce("root", "id").alias("passage_id"), "doc_id", first["doc_id"].alias("first_doc_id"),
+                    "start", "end", "around", copy.alias("copy")))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -316,16 +336,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     # Most passages share a band with others but no cluster; only for the rest is the text around them kept.
     shared = band_filter(shared_ids(found, roots).withColumnRenamed("id", "band"))
     found = written(docs.mapInArrow(places_with(shared), f"doc_id {kind}, start long, end long, id long, around binary"), "places")
-    places = found.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
-        F.coalesce("root", "id").alias("passage_id"), "doc_id", "start", "end", "around")
-    place = F.struct("doc_id", "start")
-    shared = (places.groupBy("passage_id").agg(
-        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"),
-        F.min_by("around", place).alias("first_around"), F.max_by("around", place).alias("last_around"))
-        .where("first_doc_id != last_doc_id"))
-    copy = F.when(F.col("doc_id") == F.col("first_doc_id"), F.col("last_around")).otherwise(F.col("first_around"))
-    return (places.join(shared, "passage_id")
-            .select("passage_id", "doc_id", "first_doc_id", "start", "end", "around", copy.alias("copy"))
+    return (with_copies(found, roots)
             .mapInArrow(extended, f"passage_id long, doc_id {kind}, first_doc_id {kind}, start long, end long")
             .groupBy("passage_id", "doc_id", "first_doc_id")
             .agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
